@@ -308,3 +308,84 @@ def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.utilization_quantiles(daily_utilization(spark, data_dir))
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of one stream's output, state and checkpoint, keyed by its input folder."""
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/streams/{name}/{tag}"
+
+
+def dunning_log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the collection log as a stream and append each event once; returns the stored log."""
+    from headroom.streaming.jobs import dedupe_event_stream, table_stream
+
+    tables = load_tables(spark, data_dir, ("dunning_log",))
+    root = _stream_root(spark, "dunning_log_dedup", data_dir)
+    events = table_stream(spark, data_dir, "dunning_log", tables["dunning_log"].schema)
+    dedupe_event_stream(events, f"{root}/output", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(tables["dunning_log"].schema).parquet(f"{root}/output")
+
+
+def default_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the default snapshot from the collection log read as a stream."""
+    from headroom.streaming.jobs import maintain_default_snapshot, table_stream
+
+    b = _build(spark, data_dir, SNAPSHOT_TABLES)
+    root = _stream_root(spark, "default_snapshot", data_dir)
+    events = table_stream(spark, data_dir, "dunning_log", b.t["dunning_log"].schema)
+    query, maintainer = maintain_default_snapshot(b, events, f"{root}/state", f"{root}/checkpoint")
+    query.awaitTermination()
+    return maintainer.snapshot.read(spark).select(*d.SNAPSHOT_COLUMNS)
+
+
+def limit_timeline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the limit timeline from the limit log read as a stream."""
+    from headroom.streaming.jobs import maintain_limit_timeline, table_stream
+
+    b = _build(spark, data_dir, LIMIT_TABLES)
+    root = _stream_root(spark, "limit_timeline", data_dir)
+    revisions = table_stream(spark, data_dir, "limit_revisions", b.t["limit_revisions"].schema)
+    query, maintainer = maintain_limit_timeline(
+        revisions, b.t["legacy_limits"], b.t["users"], f"{root}/state", f"{root}/checkpoint", b.params
+    )
+    query.awaitTermination()
+    return maintainer.timeline.read(spark).select(*lim.TIMELINE_COLUMNS)
+
+
+# --- collection, named queries and the model ---------------------------------------------------
+
+def collect_and_store(spark: SparkSession, data_dir: str, merge_on: str = "user_id", how: str = "inner") -> DataFrame:
+    """Run every training query, store each under raw, merge on the customer and store the merge."""
+    from headroom.plans.collect import collect_and_store as collect
+
+    b = _build(spark, data_dir, TRAINING_TABLES)
+    return collect(b, layout(spark, "training"), merge_on=merge_on, how=how)
+
+
+def run_training_query(
+    spark: SparkSession, data_dir: str, name: str = "limit_timeline", mode: str = "training", sql_dir: str | None = None
+) -> DataFrame:
+    """Run one named query of a mode (a registered builder or a SQL file in ``sql_dir/<mode>``)."""
+    from headroom.plans.collect import run_query
+
+    b = _build(spark, data_dir, TRAINING_TABLES)
+    return run_query(b, name, mode, sql_dir)
+
+
+def ccf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the conversion-factor model, store it and its training error, return the fitted values."""
+    from headroom.plans.model import fit_ccf_model
+
+    lay = layout(spark)
+    result = fit_ccf_model(training_set(spark, data_dir), lay.processed("ccf_model"))
+    metrics = spark.createDataFrame(
+        [(result.training_mse, result.baseline_mse)], "training_mse double, baseline_mse double"
+    )
+    metrics.write.mode("overwrite").parquet(lay.processed("ccf_model_metrics"))
+    print(f"ccf model: training mse {result.training_mse}, mean-only mse {result.baseline_mse}")
+    return result.predictions

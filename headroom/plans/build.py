@@ -30,14 +30,20 @@ class CreditBuild:
         self.params = params
         self.checkpoint = checkpoint
 
+    def _materialise(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a result that many later steps read (no-op when disabled)."""
+        return df.checkpoint() if self.checkpoint else df
+
     # --- limits ---------------------------------------------------------------------
     @cached_property
     def stitched(self) -> DataFrame:
-        return lim.stitch_histories(self.t["limit_revisions"], self.t["legacy_limits"], self.t["users"])
+        return self._materialise(
+            lim.stitch_histories(self.t["limit_revisions"], self.t["legacy_limits"], self.t["users"])
+        )
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return lim.build_intervals(self.stitched, self.params)
+        return self._materialise(lim.build_intervals(self.stitched, self.params))
 
     @cached_property
     def eff_intervals(self) -> DataFrame:
@@ -53,7 +59,7 @@ class CreditBuild:
 
     @cached_property
     def openings(self) -> DataFrame:
-        return lim.facility_openings(self.stitched)
+        return self._materialise(lim.facility_openings(self.stitched))
 
     @cached_property
     def increases(self) -> DataFrame:
@@ -131,7 +137,7 @@ class CreditBuild:
 
     @cached_property
     def trigger_events(self) -> DataFrame:
-        return d.trigger_events(self.per_trigger())
+        return self._materialise(d.trigger_events(self.per_trigger()))
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -162,8 +168,9 @@ class CreditBuild:
 
     @cached_property
     def references(self) -> DataFrame:
-        refs = x.reference_dates(self.snapshot, self.facilities, self.latest_increase, self.params)
-        return refs.checkpoint() if self.checkpoint else refs
+        return self._materialise(
+            x.reference_dates(self.snapshot, self.facilities, self.latest_increase, self.params)
+        )
 
     @cached_property
     def probed_daily(self) -> DataFrame:
@@ -174,7 +181,7 @@ class CreditBuild:
             .unionByName(r.select("user_id", F.col("default_date").alias("day")))
             .unionByName(r.select("user_id", F.date_sub("default_date", 1).alias("day")))
         )
-        return x.daily_rows_for(self.t["daily_balances"], keys, self.params)
+        return self._materialise(x.daily_rows_for(self.t["daily_balances"], keys, self.params))
 
     @cached_property
     def positions(self) -> DataFrame:

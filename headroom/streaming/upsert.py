@@ -1,0 +1,89 @@
+"""Keyed upserts into Parquet tables partitioned by a hash bucket of the key.
+
+Without a transactional table format, an upsert rewrites only the buckets
+that hold changed keys, using dynamic partition overwrite. The jobs that use
+it apply idempotent updates (minimum dates, sets of revisions), so
+re-running a micro-batch after a failure leaves the same table: the upsert
+is effectively exactly-once.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet table partitioned by ``pmod(hash(key), buckets)``.
+
+    A bucket whose every key is removed keeps its old files, so callers
+    replace keys with at least one row each (both stored tables here do).
+    """
+
+    path: str
+    key: str
+    buckets: int
+    schema: T.StructType
+
+    def _full_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+    def bucket_of(self, key: Column | str) -> Column:
+        k = F.col(key) if isinstance(key, str) else key
+        return F.pmod(F.hash(k), F.lit(self.buckets)).cast("int")
+
+    def exists(self, spark: SparkSession) -> bool:
+        return _exists(spark, os.path.join(self.path, "_SUCCESS")) or _exists(spark, self.path)
+
+    def create(self, df: DataFrame) -> None:
+        """Write the initial content (replacing any previous content)."""
+        (
+            df.select(*self.schema.fieldNames())
+            .withColumn(BUCKET, self.bucket_of(self.key))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._full_schema()).parquet(self.path).drop(BUCKET)
+
+    def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
+        return spark.read.schema(self._full_schema()).parquet(self.path).filter(F.col(BUCKET).isin(buckets))
+
+    def replace_keys(self, spark: SparkSession, changed_keys: DataFrame, new_rows: DataFrame) -> None:
+        """Replace every row of the changed keys with ``new_rows`` (which may be empty for a key).
+
+        Only the buckets holding changed keys are read and rewritten. The new
+        bucket content is checkpointed before the overwrite, so the rewrite
+        never reads the files it replaces.
+        """
+        keys = changed_keys.select(self.key).distinct().withColumn(BUCKET, self.bucket_of(self.key))
+        buckets = [r[BUCKET] for r in keys.select(BUCKET).distinct().collect()]
+        if not buckets:
+            return
+        old = self.read_buckets(spark, buckets)
+        kept = old.join(keys, [self.key, BUCKET], "left_anti")
+        fresh = new_rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of(self.key))
+        content = kept.unionByName(fresh).checkpoint()
+        (
+            content.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
