@@ -17,7 +17,11 @@ from headroom.params import DEFAULT_PARAMS, Params
 
 CURRENT = "current"
 LEGACY = "legacy"
-ONE_MICRO = F.expr("INTERVAL 1 MICROSECOND")
+
+
+def one_micro() -> F.Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
 
 STITCHED_COLUMNS = [
     "user_id", "source", "rev_timestamp", "legacy_end", "enabled",
@@ -113,7 +117,7 @@ def build_intervals(stitched: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
     )
     prov_end = F.when(
         F.col("source") == CURRENT,
-        F.coalesce(next_current - ONE_MICRO, lit_ts(params.open_end)),
+        F.coalesce(next_current - one_micro(), lit_ts(params.open_end)),
     ).otherwise(F.col("legacy_end"))
 
     ordered = by_user.orderBy(*_timeline_order())
@@ -129,7 +133,7 @@ def build_intervals(stitched: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
         .filter(F.col("rev_timestamp") <= F.col("end_timestamp"))
     )
     next_kept = F.lead("rev_timestamp").over(ordered)
-    lookup_end = F.when(next_kept == F.col("end_timestamp"), F.col("end_timestamp") - ONE_MICRO).otherwise(
+    lookup_end = F.when(next_kept == F.col("end_timestamp"), F.col("end_timestamp") - one_micro()).otherwise(
         F.col("end_timestamp")
     )
     return kept.withColumn("lookup_end", lookup_end)
