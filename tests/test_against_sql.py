@@ -1,0 +1,27 @@
+"""Each job against its plain-SQL statement (DuckDB) on the sf0.01 tables."""
+
+import os
+
+import pytest
+
+from compare import diff
+from headroom import jobs
+from headroom.plans import duckdb_sql
+
+CHECKED = [
+    "stitched_revisions", "limit_timeline", "effective_limits", "facility_openings", "limit_instruments",
+    "limit_increase_events", "legacy_only_customers", "dunning_action_log", "dunning_milestones",
+    "instalment_cancellations", "insolvency_dates", "daily_days_past_due", "dpd_threshold_dates",
+    "overdraft_write_offs", "loan_write_offs", "first_write_offs", "bureau_feature_events",
+    "confirmed_bureau_defaults", "rating_only_bureau_defaults", "trigger_events", "default_snapshot",
+    "repayment_plan_products", "daily_plan_balances", "daily_utilization", "ccf_candidates", "ccf_training_set",
+    "distinct_customers_in_arrears_approx", "trigger_coverage",
+]
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_job_matches_sql(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    result = getattr(jobs, name)(spark, data_dir)
+    spark_only, sql_only = diff(result, data_dir, duckdb_sql.queries()[name])
+    assert not spark_only and not sql_only, (list(spark_only)[:3], list(sql_only)[:3])
