@@ -27,6 +27,7 @@ def asof_join(
     start: str = "rev_timestamp",
     end: str = "lookup_end",
     how: str = "inner",
+    year_span: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Attach to each probe the interval ``start <= probe_ts <= end`` of the same key.
 
@@ -34,13 +35,22 @@ def asof_join(
     :mod:`headroom.plans.limits`), so a probe matches at most one interval and
     probe multiplicity is kept. Interval columns other than the keys are added
     to the probe row as they are; ``how`` is ``inner`` or ``left``.
+
+    Intervals are replicated only into the years the probes span (computed
+    with one scalar aggregate unless ``year_span`` is given), so an open-ended
+    interval does not fan out to its far-future end.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    p = probes.withColumn("_probe_ts", col(probe_ts)).withColumn("_probe_year", F.year("_probe_ts"))
+    if year_span is None:
+        span = p.agg(F.min("_probe_year"), F.max("_probe_year")).first()
+        year_span = (span[0], span[1]) if span is not None and span[0] is not None else (0, -1)
+    lo, hi = year_span
+    years = F.sequence(F.greatest(F.year(start), F.lit(lo)), F.least(F.year(end), F.lit(hi)))
     iv = intervals.select(
         *[F.col(k).alias(f"_iv_{k}") for k in keys],
         *[F.col(c) for c in intervals.columns if c not in keys],
-    ).withColumn("_iv_year", F.explode(F.sequence(F.year(start), F.year(end))))
-    p = probes.withColumn("_probe_ts", col(probe_ts)).withColumn("_probe_year", F.year("_probe_ts"))
+    ).filter((F.year(end) >= F.lit(lo)) & (F.year(start) <= F.lit(hi))).withColumn("_iv_year", F.explode(years))
     cond = [p[k] == iv[f"_iv_{k}"] for k in keys] + [
         p["_probe_year"] == iv["_iv_year"],
         iv[start] <= p["_probe_ts"],

@@ -185,7 +185,7 @@ class CreditBuild:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return x.position_at_reference(self.references, self.eff_intervals, self.probed_daily)
+        return self._materialise(x.position_at_reference(self.references, self.eff_intervals, self.probed_daily))
 
     @cached_property
     def plan_balances_at_default(self) -> DataFrame:

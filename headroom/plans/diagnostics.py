@@ -256,7 +256,9 @@ def daily_utilization(daily_balances: DataFrame, users: DataFrame, eff_intervals
         .distinct()
     )
     intervals = eff_intervals.select("user_id", "rev_timestamp", "lookup_end", F.col("limit").alias("_limit"))
-    looked_up = asof_join(rows, intervals, "user_id", "end_time", how="left")
+    span = daily_balances.agg(F.min(F.year("end_time")), F.max(F.year("end_time"))).first()
+    year_span = (span[0], span[1]) if span[0] is not None else (0, -1)
+    looked_up = asof_join(rows, intervals, "user_id", "end_time", how="left", year_span=year_span)
     balance = F.col("outstanding_balance_eur").cast("double")
     return looked_up.select(
         "user_id",
