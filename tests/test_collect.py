@@ -69,3 +69,14 @@ def test_collect_and_store_writes_raw_and_processed(spark, scratch_dir):
         assert os.path.exists(os.path.join(scratch_dir, "training", name, "_SUCCESS"))
     with pytest.raises(ValueError):
         collect_and_store(b, DatasetLayout(scratch_dir, "inference"))
+
+
+def test_warehouse_reader_options():
+    from headroom.sources.warehouse import jdbc_options
+
+    plain = jdbc_options("jdbc:postgresql://warehouse/db", "SELECT 1 AS x")
+    assert plain["query"] == "SELECT 1 AS x" and "dbtable" not in plain
+    split = jdbc_options("jdbc:postgresql://warehouse/db", "SELECT id FROM t", "id", 0, 1000, 8)
+    assert split["dbtable"].startswith("(SELECT id FROM t)") and split["numPartitions"] == "8"
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:postgresql://warehouse/db", "SELECT id FROM t", "id")
