@@ -137,7 +137,13 @@ class CreditBuild:
 
     @cached_property
     def trigger_events(self) -> DataFrame:
-        return self._materialise(d.trigger_events(self.per_trigger()))
+        """All triggers gated by one join with the openings (equal to the union of the parts)."""
+        t = self.t
+        candidates = d.trigger_candidates(
+            t["dunning_log"], t["accounts"], t["users"], t["insolvency_parties"], t["arrears_spells"],
+            t["ledger_txns"], t["bureau_responses"], self.openings, self.params,
+        )
+        return self._materialise(d.gated_trigger_events(candidates, self.openings, self.params))
 
     @cached_property
     def snapshot(self) -> DataFrame:

@@ -410,3 +410,131 @@ def reason_label(trigger: Column) -> Column:
     """The reason label a trigger gets in the snapshot."""
     mapping = F.create_map(*[F.lit(x) for kv in REASON_LABELS.items() for x in kv])
     return mapping[trigger]
+
+
+# --- all triggers in one pass -------------------------------------------------------
+
+def _candidates(df: DataFrame, trigger: str, date_col: str, check_col: str | None = None) -> DataFrame:
+    return df.select(
+        "user_id",
+        F.lit(trigger).alias("trigger"),
+        F.col(date_col).alias("event_date"),
+        F.col(check_col or date_col).alias("check_date"),
+    )
+
+
+def trigger_candidates(
+    dunning_log: DataFrame,
+    accounts: DataFrame,
+    users: DataFrame,
+    parties: DataFrame,
+    spells: DataFrame,
+    ledger: DataFrame,
+    bureau: DataFrame,
+    openings: DataFrame,
+    params: Params = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Every dated trigger signal before eligibility, as ``(user_id, trigger, event_date, check_date)``.
+
+    Both dates must be eligible (``check_date`` is the party date of an
+    insolvency, else the event date). Repeated deliveries need no removal
+    here, as only the earliest eligible date per trigger is kept. Two inputs
+    are reduced first because their rule is not a plain minimum: the
+    overdraft write-off nets eligible bookings (so it is gated on its own),
+    and a loan's write-off date is its latest unreversed booking, which is
+    eligible exactly when that latest booking is.
+    """
+    legacy = dunning_log.filter(F.col("source") == "legacy_status").select(
+        "user_id", F.col("code").alias("action"), F.to_date("created_at").alias("event_date")
+    )
+    owners = accounts.filter(F.col("user_id").isNotNull()).select(
+        F.col("encoded_key").alias("account_id"), "user_id"
+    ).distinct()
+    current = dunning_log.filter(F.col("source") == "action").select(
+        "user_id", F.col("code").alias("action"), F.to_date("created_at").alias("event_date")
+    ).unionByName(
+        dunning_log.filter(F.col("source") == "task")
+        .select("account_id", "code", "created_at")
+        .join(owners, "account_id")
+        .select("user_id", F.replace(F.col("code"), F.lit(" "), F.lit("_")).alias("action"),
+                F.to_date("created_at").alias("event_date"))
+    )
+    stage_codes = {
+        "dunning_second_reminder_date": (LEGACY_SECOND_REMINDER, CURRENT_SECOND_REMINDER),
+        "dunning_downgrade_date": (LEGACY_DOWNGRADE, CURRENT_DOWNGRADE),
+        "dunning_closure_date": (LEGACY_CLOSURE, CURRENT_CLOSURE),
+    }
+    legacy_stage = None
+    current_stage = None
+    for stage, (legacy_codes, current_codes) in stage_codes.items():
+        cond_l, cond_c = F.col("action").isin(*legacy_codes), F.col("action").isin(*current_codes)
+        legacy_stage = F.when(cond_l, F.lit(stage)) if legacy_stage is None else legacy_stage.when(cond_l, F.lit(stage))
+        current_stage = F.when(cond_c, F.lit(stage)) if current_stage is None else current_stage.when(cond_c, F.lit(stage))
+    dunning = legacy.withColumn("trigger", legacy_stage).unionByName(current.withColumn("trigger", current_stage)).filter(
+        F.col("trigger").isNotNull()
+    ).select("user_id", "trigger", "event_date", F.col("event_date").alias("check_date"))
+
+    notices = dunning_log.filter(
+        (F.col("source") == "notice")
+        & (F.col("code") == CANCELLATION_TEMPLATE)
+        & (F.to_date("created_at") >= lit_date(params.notice_since))
+    ).select("user_id", F.to_date("created_at").alias("event_date"))
+    notices = notices.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+
+    insolvency = parties.filter((F.col("type") == "RESPONDENT") & F.col("origin_date").isNotNull()).select(
+        F.col("customer_id").alias("user_id"),
+        F.to_date("origin_date").alias("event_date"),
+        F.to_date("created").alias("check_date"),
+    )
+
+    od = overdraft_write_offs(ledger, openings, params).join(
+        users.filter(F.col("closed_at").isNotNull()).select(F.col("id").alias("user_id")), "user_id", "left_semi"
+    )
+    loan_bookings = ledger.filter(
+        (F.col("ledger") == "loan")
+        & (F.col("type") == "WRITE_OFF")
+        & F.col("reversal_txn_id").isNull()
+        & (F.col("booked_at") <= lit_ts(params.cutoff))
+    ).select("account_key", F.to_date("booked_at").alias("event_date"))
+    latest_per_loan = (
+        loan_bookings.join(written_off_loans(accounts), "account_key")
+        .join(loan_holders(accounts), "client_key")
+        .groupBy("user_id", "account_key")
+        .agg(F.max("event_date").alias("event_date"))
+    )
+
+    ratings = bureau.filter(
+        F.col("rating").isin(*NEGATIVE_RATINGS) & F.col("provider").startswith(MAIN_BUREAU_PREFIX)
+    ).select("user_id", F.to_date("requested_on").alias("event_date"))
+    features = (
+        bureau.filter(F.col("merkmalcode").isin(*HARD_NEGATIVE_FEATURES) & F.col("merkmal").isNotNull())
+        .filter(~retracted(F.col("merkmal")))
+        .select("user_id", F.to_date("requested_on").alias("event_date"))
+    )
+    coincide = ratings.join(features, ["user_id", "event_date"], "left_semi")
+    crif = bureau.filter(
+        (F.col("provider") == SECOND_BUREAU) & (F.col("rating") == SECOND_BUREAU_WORST_RATING)
+    ).select("user_id", F.to_date("requested_on").alias("event_date"))
+
+    parts = [
+        dunning,
+        _candidates(notices, "infocard_date", "event_date"),
+        _candidates(insolvency, "insolvency_date", "event_date", "check_date"),
+        _candidates(dpd_threshold_candidates(spells, params), "dpd_90_date", "event_date"),
+        _candidates(od, "write_off_date", "write_off_date"),
+        _candidates(latest_per_loan, "write_off_date", "event_date"),
+        _candidates(coincide, "schufa_insolvency_date", "event_date"),
+        _candidates(crif, "crif_insolvency_date", "event_date"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def gated_trigger_events(candidates: DataFrame, openings: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """First eligible date per customer and trigger: one join with the openings, one aggregation."""
+    tiers = F.create_map(*[F.lit(x) for name, tier, _ in TRIGGERS for x in (name, tier)])
+    eligible = gate_eligible(candidates, openings, ["event_date", "check_date"], params)
+    return (
+        eligible.groupBy("user_id", "trigger")
+        .agg(F.min("event_date").alias("event_date"))
+        .withColumn("tier", tiers[F.col("trigger")])
+    )
