@@ -243,6 +243,12 @@ def ccf_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(spark, data_dir)
 
 
+def training_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaulted customers remaining after each step towards the training set."""
+    b = _build(spark, data_dir, TRAINING_TABLES)
+    return diag.training_attrition(b.snapshot, b.references, b.positions, b.candidates, b.training)
+
+
 def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, TRAINING_TABLES)
     candidates = b.candidates.checkpoint()

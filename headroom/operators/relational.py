@@ -25,6 +25,15 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+def repeated_keys(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """Every row of a key except the first by ``order`` (rows that lose a one-per-key selection)."""
+    from pyspark.sql import Window
+
+    keys = [key] if isinstance(key, str) else list(key)
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col("_rank") > 1).drop("_rank")
+
+
 def desc_nulls_first(c: Column) -> list[Column]:
     """Ascending sort keys equal to ``c DESC NULLS FIRST`` for timestamps."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

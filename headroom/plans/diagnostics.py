@@ -274,3 +274,39 @@ def utilization_quantiles(utilization: DataFrame) -> DataFrame:
     return approx_quantiles(rows, "utilization", (0.5, 0.9), by="month", value_name="utilization_at_q").select(
         "month", "q", "rows", "utilization_at_q"
     )
+
+
+ATTRITION_STEPS = (
+    "defaulted",
+    "with_facility",
+    "limit_at_reference",
+    "valid_observation",
+    "in_training_set",
+)
+
+
+def training_attrition(snapshot: DataFrame, references: DataFrame, positions: DataFrame,
+                       candidates: DataFrame, training: DataFrame) -> DataFrame:
+    """Defaulted customers remaining after each step from the snapshot to the training set.
+
+    ``with_facility``: an enabled limit revision exists; ``limit_at_reference``:
+    a limit interval covers the reference date; ``valid_observation``: non-zero
+    limit and no plan before the reference date. ``lost`` is the drop from the
+    previous step.
+    """
+    stages = [snapshot, references, positions, candidates, training]
+    counts = [
+        df.agg(F.countDistinct("user_id").alias("customers")).select(
+            F.lit(name).alias("step"), F.lit(i).alias("ordinal"), "customers"
+        )
+        for i, (name, df) in enumerate(zip(ATTRITION_STEPS, stages), start=1)
+    ]
+    table = reduce(DataFrame.unionByName, counts)
+    # five rows, so an unpartitioned window is harmless here
+    previous = F.lag("customers").over(Window.orderBy("ordinal"))
+    return table.select(
+        "step",
+        F.col("ordinal").cast("int"),
+        F.col("customers").cast("long"),
+        F.coalesce(previous - F.col("customers"), F.lit(0)).cast("long").alias("lost"),
+    )

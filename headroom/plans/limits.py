@@ -39,12 +39,15 @@ def current_revisions(limit_revisions: DataFrame) -> DataFrame:
     return limit_revisions.dropDuplicates(["revision_id"])
 
 
-def stitch_histories(limit_revisions: DataFrame, legacy_limits: DataFrame, users: DataFrame) -> DataFrame:
+def stitch_histories(
+    limit_revisions: DataFrame, legacy_limits: DataFrame, users: DataFrame, keep_legacy_only: bool = False
+) -> DataFrame:
     """One revision list per customer: all current rows plus legacy rows before the cutover.
 
     Legacy rows reach customers through ``users.user_created`` (a shared
     instant gives the row to each such customer). Customers with no current
-    row get nothing. ``enabled`` is 1 for status exactly ``ENABLED``.
+    row get nothing, unless ``keep_legacy_only`` keeps their whole legacy
+    history. ``enabled`` is 1 for status exactly ``ENABLED``.
     """
     current = current_revisions(limit_revisions).select(
         "user_id",
@@ -71,7 +74,11 @@ def stitch_histories(limit_revisions: DataFrame, legacy_limits: DataFrame, users
     return (
         current.unionByName(legacy)
         .withColumn("_cutover", cutover)
-        .filter((F.col("source") == CURRENT) | (F.col("rev_timestamp") < F.col("_cutover")))
+        .filter(
+            (F.col("source") == CURRENT)
+            | (F.col("rev_timestamp") < F.col("_cutover"))
+            | (F.lit(keep_legacy_only) & F.col("_cutover").isNull())
+        )
         .select(*STITCHED_COLUMNS)
     )
 

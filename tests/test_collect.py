@@ -80,3 +80,10 @@ def test_warehouse_reader_options():
     assert split["dbtable"].startswith("(SELECT id FROM t)") and split["numPartitions"] == "8"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:postgresql://warehouse/db", "SELECT id FROM t", "id")
+
+
+def test_repeated_keys_returns_all_but_the_first(spark):
+    from headroom.operators.relational import repeated_keys
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 5)], "k string, v int")
+    assert sorted(tuple(r) for r in repeated_keys(df, "k", [F.col("v")]).collect()) == [("a", 2), ("a", 2)]

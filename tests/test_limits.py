@@ -85,3 +85,13 @@ def test_limit_lookup_keeps_every_probe(spark):
     hit = asof_join(probes, b.eff_intervals.select("user_id", "rev_timestamp", "lookup_end", "limit"), "user_id", "t", how="left")
     assert sorted((r["limit"] is None, r["limit"]) for r in hit.collect()) == [(False, 500.0), (False, 500.0), (True, None)]
     assert hit.filter(F.col("limit").isNull()).count() == 1
+
+
+def test_legacy_only_customers_can_be_kept(spark):
+    from headroom.plans import limits as lim
+
+    t = tables(spark, users=[{"id": USER, "user_created": ts("2015-01-01 00:00:00")}],
+               legacy_limits=[legacy(1, "2020-01-01 00:00:00", "2021-01-01 00:00:00")])
+    assert lim.stitch_histories(t["limit_revisions"], t["legacy_limits"], t["users"]).count() == 0
+    kept = lim.stitch_histories(t["limit_revisions"], t["legacy_limits"], t["users"], keep_legacy_only=True)
+    assert [r["source"] for r in kept.collect()] == ["legacy"]
