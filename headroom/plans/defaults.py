@@ -80,8 +80,8 @@ def _first_per_stage(events: DataFrame, stage_codes: dict[str, tuple], code_col:
 # --- dunning --------------------------------------------------------------------
 
 def unique_entries(dunning_log: DataFrame) -> DataFrame:
-    """The collection log with repeated deliveries (same ``entry_id``) counted once."""
-    return dunning_log.dropDuplicates(["entry_id"])
+    """The collection log with repeated deliveries (same ``entry_id``, exact copies) counted once."""
+    return dunning_log.distinct()
 
 
 def legacy_dunning_milestones(dunning_log: DataFrame, openings: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
@@ -169,7 +169,8 @@ def insolvency_dates(parties: DataFrame, openings: DataFrame, params: Params = D
 
 
 def unique_spells(spells: DataFrame) -> DataFrame:
-    return spells.dropDuplicates(["spell_id"])
+    """Arrears spells with repeated deliveries (same ``spell_id``, exact copies) counted once."""
+    return spells.distinct()
 
 
 def daily_days_past_due(spells: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:

@@ -35,8 +35,12 @@ EFFECTIVE_COLUMNS = ["user_id", "rev_timestamp", "end_timestamp", "enabled", "li
 
 
 def current_revisions(limit_revisions: DataFrame) -> DataFrame:
-    """Current-system revisions with repeated deliveries (same ``revision_id``) counted once."""
-    return limit_revisions.dropDuplicates(["revision_id"])
+    """Current-system revisions with repeated deliveries (same ``revision_id``) counted once.
+
+    Repeated deliveries are exact copies, so a whole-row ``distinct`` removes
+    them with a hash aggregate that combines map-side before the shuffle.
+    """
+    return limit_revisions.distinct()
 
 
 def stitch_histories(
