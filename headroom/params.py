@@ -104,7 +104,7 @@ class Params:
     # Customers left out of the training set.
     exclusions: tuple = field(default_factory=tuple)
     # Largest number of rows a lookup side may have to be broadcast.
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 500_000
     # Hash buckets of the incrementally maintained tables.
     upsert_buckets: int = 64
 

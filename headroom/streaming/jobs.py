@@ -180,14 +180,14 @@ class SnapshotMaintainer:
         if changed.isEmpty():
             return
         merged = (
-            self.state.read(spark).join(changed, "user_id", "left_semi")
+            self.state.rows_for(spark, changed)
             .unionByName(fresh)
             .groupBy("user_id", "trigger")
             .agg(F.min("event_date").alias("event_date"))
         )
         self.state.replace_keys(spark, changed, merged)
         events = (
-            self.state.read(spark).join(changed, "user_id", "left_semi")
+            self.state.rows_for(spark, changed)
             .unionByName(self.static_events.join(changed, "user_id", "left_semi"))
         )
         self.snapshot.replace_keys(spark, changed, d.default_snapshot(events))
@@ -233,12 +233,12 @@ class TimelineMaintainer:
         if changed.isEmpty():
             return
         revisions = (
-            self.revisions.read(spark).join(changed, "user_id", "left_semi")
+            self.revisions.rows_for(spark, changed)
             .unionByName(fresh)
             .dropDuplicates(["revision_id"])
         )
         self.revisions.replace_keys(spark, changed, revisions)
-        current = self.revisions.read(spark).join(changed, "user_id", "left_semi")
+        current = self.revisions.rows_for(spark, changed)
         owners = self.users.join(changed.select(F.col("user_id").alias("id")), "id", "left_semi")
         stitched = lim.stitch_histories(current, self.legacy, owners)
         rows = lim.limit_timeline(lim.build_intervals(stitched, self.params), self.params)

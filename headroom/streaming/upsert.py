@@ -66,6 +66,20 @@ class BucketedTable:
     def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
         return spark.read.schema(self._full_schema()).parquet(self.path).filter(F.col(BUCKET).isin(buckets))
 
+    def buckets_of(self, changed_keys: DataFrame) -> list[int]:
+        """Bucket numbers holding the given keys (at most ``buckets`` small integers)."""
+        keyed = changed_keys.select(self.bucket_of(self.key).alias(BUCKET)).distinct()
+        return sorted(r[BUCKET] for r in keyed.collect())
+
+    def rows_for(self, spark: SparkSession, changed_keys: DataFrame) -> DataFrame:
+        """Stored rows of the given keys, reading only their buckets."""
+        buckets = self.buckets_of(changed_keys)
+        return (
+            self.read_buckets(spark, buckets)
+            .drop(BUCKET)
+            .join(changed_keys.select(self.key).distinct(), self.key, "left_semi")
+        )
+
     def replace_keys(self, spark: SparkSession, changed_keys: DataFrame, new_rows: DataFrame) -> None:
         """Replace every row of the changed keys with ``new_rows`` (which may be empty for a key).
 
