@@ -186,8 +186,9 @@ class CreditBuild:
             r.select("user_id", F.to_date("reference_date").alias("day"))
             .unionByName(r.select("user_id", F.col("default_date").alias("day")))
             .unionByName(r.select("user_id", F.date_sub("default_date", 1).alias("day")))
+            .distinct()
         )
-        return self._materialise(x.daily_rows_for(self.t["daily_balances"], keys, self.params))
+        return self._materialise(x.daily_rows_for(self.t["daily_balances"], self._materialise(keys), self.params))
 
     @cached_property
     def positions(self) -> DataFrame:

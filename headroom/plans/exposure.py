@@ -174,9 +174,13 @@ def reference_dates(
 def daily_rows_for(
     daily_balances: DataFrame, keys: DataFrame, params: Params = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Daily (``timeframe = 'day'``) snapshots restricted to the probed ``(user_id, day)`` keys."""
+    """Daily (``timeframe = 'day'``) snapshots restricted to the probed ``(user_id, day)`` keys.
+
+    ``keys`` should be distinct and materialised: it is counted to decide on a
+    broadcast, then used as the lookup side.
+    """
     daily = daily_balances.filter(F.col("timeframe") == "day").withColumn("day", F.to_date("end_time"))
-    return lookup_join(daily, keys.select("user_id", "day").distinct(), ["user_id", "day"], "left_semi",
+    return lookup_join(daily, keys.select("user_id", "day"), ["user_id", "day"], "left_semi",
                        params.broadcast_max_rows)
 
 
