@@ -9,7 +9,6 @@ asks for a stored result, and returns a DataFrame. Stored results live under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headroom.params import DEFAULT_PARAMS, Params
 from headroom.plans import defaults as d

@@ -1,7 +1,7 @@
 """Distribution summaries computed on the cluster: histogram, kernel density, quantiles.
 
 Only scalar statistics (count, min, max, standard deviation) reach the
-driver; every per-value step runs in Spark tasks with map-side partial
+Spark driver; every per-value step runs in Spark tasks with map-side partial
 aggregation, so the cost grows linearly with the data.
 """
 

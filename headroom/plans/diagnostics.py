@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from headroom.functions.columns import elapsed_days, midnight, month_start, right_closed_bucket
 from headroom.functions.formatting import stringify
