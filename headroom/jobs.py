@@ -160,8 +160,7 @@ def default_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trigger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, SNAPSHOT_TABLES)
-    events = b.trigger_events.checkpoint()
-    return diag.trigger_coverage(events, d.default_snapshot(events), spark)
+    return diag.trigger_coverage(b.trigger_events, b.snapshot, spark)
 
 
 def default_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

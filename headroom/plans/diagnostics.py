@@ -8,6 +8,7 @@ utilisation.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -75,6 +76,22 @@ def ccf_maximum(training: DataFrame) -> DataFrame:
     return training.agg(F.max("ccf").cast("double").alias("max_ccf"), F.count(F.lit(1)).alias("rows"))
 
 
+@dataclass
+class CcfDistribution:
+    histogram: DataFrame
+    density: DataFrame
+    maximum: DataFrame
+
+
+def ccf_distribution(training: DataFrame, where=None, cap: float = 2.0, bins: int = 30) -> CcfDistribution:
+    """Histogram and density of one segment's factors up to ``cap``, with the overall maximum."""
+    return CcfDistribution(
+        ccf_histogram(training, cap, bins, where),
+        ccf_density(training, cap, 200, bins, where),
+        ccf_maximum(training),
+    )
+
+
 def _rule_flags(training: DataFrame, params=None) -> DataFrame:
     """Boolean column per quality rule (a comparison with null is no offence)."""
     order = Window.partitionBy("user_id").orderBy(*selection_order(params) if params else selection_order())
@@ -114,9 +131,13 @@ def quality_rule_violations(training: DataFrame) -> DataFrame:
 
 
 def product_slice(
-    training: DataFrame, product: str = "RP_0", nonzero_limit: bool = False, balance_le_ead: bool = False
+    training: DataFrame, product: str = "RP_0", nonzero_limit: bool = False, balance_le_ead: bool = False,
+    where=None,
 ) -> DataFrame:
+    """Rows of one product, optionally with a non-zero limit, exposure covering the balance, or any predicate."""
     rows = training.filter(F.col("product") == F.lit(product))
+    if where is not None:
+        rows = rows.filter(where if not isinstance(where, str) else F.expr(where))
     if nonzero_limit:
         rows = rows.filter(F.col("limit") != 0)
     if balance_le_ead:

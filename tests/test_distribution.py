@@ -61,3 +61,13 @@ def test_approx_quantiles_are_within_rank_error(spark):
     for g in groups:
         series = [r["ccf_at_q"] for r in sorted((r for r in rows if r["product"] == g), key=lambda r: r["q"])]
         assert series == sorted(series) and not any(math.isnan(x) for x in series)
+
+
+def test_ccf_distribution_filters_a_segment(spark):
+    from headroom.plans.diagnostics import ccf_distribution
+
+    df = spark.createDataFrame([("OD", 0.1), ("OD", 0.9), ("RP_1", 1.5), ("OD", 3.0)], "product string, ccf double")
+    dist = ccf_distribution(df, where="product = 'OD'", bins=2)
+    assert [r["rows"] for r in dist.histogram.orderBy("bin").collect()] == [1, 1]
+    assert dist.density.count() == 200
+    assert dist.maximum.first()["max_ccf"] == 3.0
