@@ -19,10 +19,14 @@ def lit_date(d: dt.date) -> Column:
 
 
 def lit_ts(t) -> Column:
-    """A zone-less timestamp literal (a date means its midnight)."""
+    """A zone-less timestamp literal (a date means its midnight).
+
+    Built from text, so neither the Python process nor the session time zone
+    can shift it.
+    """
     if isinstance(t, dt.datetime):
-        return F.lit(t).cast("timestamp_ntz")
-    return F.lit(t).cast("date").cast("timestamp_ntz")
+        return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(t.isoformat()).cast("date").cast("timestamp_ntz")
 
 
 def midnight(c) -> Column:
