@@ -299,6 +299,11 @@ def exposure_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.exposure_by_reason(training_set(spark, data_dir))
 
 
+def ccf_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean conversion factor and totals per customer segment and product."""
+    return diag.ccf_by_segment(training_set(spark, data_dir), load_tables(spark, data_dir)["users"])
+
+
 def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.ccf_quantiles(training_set(spark, data_dir))
 

@@ -330,3 +330,18 @@ def training_attrition(snapshot: DataFrame, references: DataFrame, positions: Da
         F.col("customers").cast("long"),
         F.coalesce(previous - F.col("customers"), F.lit(0)).cast("long").alias("lost"),
     )
+
+
+def ccf_by_segment(training: DataFrame, users: DataFrame) -> DataFrame:
+    """Observations, totals and mean factor per customer segment and product (null segment kept)."""
+    segments = users.select(F.col("id").alias("user_id"), "segment")
+    return (
+        training.join(segments, "user_id", "left")
+        .groupBy("segment", "product")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("limit").alias("total_limit"),
+            F.sum("ead").alias("total_ead"),
+            F.avg("ccf").alias("mean_ccf"),
+        )
+    )
