@@ -14,9 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.columns import hyphenate_key, json_text, lit_date, lit_ts
+from headroom.functions.columns import end_of_day, hyphenate_key, json_text, lit_date, lit_ts
 from headroom.operators.temporal import expand_days
-from headroom.functions.columns import end_of_day
 from headroom.params import (
     CANCELLATION_TEMPLATE,
     CLOSURE_FALLBACK,
