@@ -12,10 +12,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# The subset a job applies to a session it did not create: planning settings
+# only, nothing that changes results or other writers.
+JOB_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
 OUTPUT_DIR_CONF = "spark.headroom.outputDir"
 
 
@@ -30,8 +37,8 @@ def build_session(master: str | None = None, app_name: str = "headroom", conf: d
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime-changeable recommended settings on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+    """Turn on adaptive execution and skew splitting on an existing session."""
+    for key, value in JOB_CONF.items():
         try:
             spark.conf.set(key, value)
         except Exception:  # static settings cannot change at runtime
