@@ -95,3 +95,24 @@ def test_legacy_only_customers_can_be_kept(spark):
     assert lim.stitch_histories(t["limit_revisions"], t["legacy_limits"], t["users"]).count() == 0
     kept = lim.stitch_histories(t["limit_revisions"], t["legacy_limits"], t["users"], keep_legacy_only=True)
     assert [r["source"] for r in kept.collect()] == ["legacy"]
+
+
+def test_odd_legacy_rows(spark):
+    # a legacy row with a null enabled flag and null amount, and an open legacy row followed by nothing
+    other = "00000000-0000-0000-0000-0000000000c3"
+    users = [
+        {"id": USER, "user_created": ts("2015-01-01 00:00:00")},
+        {"id": other, "user_created": ts("2015-02-01 00:00:00")},
+    ]
+    odd = legacy(1, "2022-01-01 00:00:00", "2022-06-01 00:00:00", enabled=None, cents=None)
+    b = _build(
+        spark,
+        [rev(1, "2023-01-01 00:00:00"), rev(2, "2023-01-01 00:00:00", user=other)],
+        [odd, legacy(2, "2024-06-01 00:00:00", None, created="2015-02-01 00:00:00")],
+        users,
+    )
+    eff = {(r["user_id"], r["rev_timestamp"]): r for r in b.effective.collect()}
+    row = eff[(USER, dt.datetime(2022, 1, 1))]
+    assert row["enabled"] is None and row["limit"] == 0.0 and row["end_timestamp"] == dt.datetime(2022, 6, 1)
+    # the open legacy row after the cutover never enters the stitched list
+    assert (other, dt.datetime(2024, 6, 1)) not in eff
