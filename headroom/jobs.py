@@ -312,7 +312,7 @@ def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, LIMIT_TABLES + ("daily_balances",))
-    return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.eff_intervals, b.params.broadcast_max_rows)
+    return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.lookup_intervals, b.params.broadcast_max_rows)
 
 
 def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ class CreditBuild:
     def eff_intervals(self) -> DataFrame:
         return lim.effective_intervals(self.intervals)
 
+    @cached_property
+    def lookup_intervals(self) -> DataFrame:
+        """Effective intervals with ``lookup_end``, for point-in-time limit lookups."""
+        return self._materialise(lim.with_lookup_end(self.eff_intervals))
+
     @cached_property
     def timeline(self) -> DataFrame:
         return lim.limit_timeline(self.intervals, self.params)
@@ -192,7 +197,7 @@ class CreditBuild:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return self._materialise(x.position_at_reference(self.references, self.eff_intervals, self.probed_daily))
+        return self._materialise(x.position_at_reference(self.references, self.lookup_intervals, self.probed_daily))
 
     @cached_property
     def plan_balances_at_default(self) -> DataFrame:

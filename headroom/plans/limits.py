@@ -2,17 +2,19 @@
 
 The current system's log starts at each customer's cutover (their first
 current revision); the legacy audit supplies everything before it. Both are
-unioned once, keyed by customer, and every later step (cutover, provisional
-ends, clipping, lookup ends) is a window over that single partitioning, so
-the whole timeline costs one shuffle of the revisions.
+unioned once and keyed by ``(customer, day)``; the cutover and every "next
+revision" step (provisional ends, clipping, lookup ends) reach the rows
+through small per-chunk tables joined on that key, so the revisions are
+shuffled once per stage and no customer's history has to fit one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.columns import lit_ts
+from headroom.operators.sequence import ascending, chunk_window, link_next, previous_in_order
 from headroom.params import DEFAULT_PARAMS, Params
 
 CURRENT = "current"
@@ -74,10 +76,14 @@ def stitch_histories(
         "user_amount_cents",
         F.col("potential_max_amount_cents").alias("potential_amount_cents"),
     )
-    cutover = F.min(F.when(F.col("source") == CURRENT, F.col("rev_timestamp"))).over(Window.partitionBy("user_id"))
+    both = current.unionByName(legacy)
+    # The cutover is a per-customer minimum (partial aggregation) joined back;
+    # adaptive skew-join splitting spreads a customer with a huge history.
+    cutover = both.filter(F.col("source") == CURRENT).groupBy("user_id").agg(
+        F.min("rev_timestamp").alias("_cutover")
+    )
     return (
-        current.unionByName(legacy)
-        .withColumn("_cutover", cutover)
+        both.join(cutover, "user_id", "left")
         .filter(
             (F.col("source") == CURRENT)
             | (F.col("rev_timestamp") < F.col("_cutover"))
@@ -87,17 +93,13 @@ def stitch_histories(
     )
 
 
-def _timeline_order() -> list:
-    """Order of a customer's revisions: time, then enabled, amount and provisional end."""
-    return [
-        F.col("rev_timestamp").asc_nulls_first(),
-        F.col("enabled").asc_nulls_first(),
-        F.col("max_amount_cents").asc_nulls_first(),
-        F.col("_prov_end").asc_nulls_first(),
-        F.col("user_amount_cents").asc_nulls_first(),
-        F.col("potential_amount_cents").asc_nulls_first(),
-        F.col("source").asc_nulls_first(),
-    ]
+# Order of a customer's revisions: time, then enabled, amount and provisional
+# end (all ascending, nulls first); the rest only makes ties deterministic.
+CURRENT_ORDER = ["rev_timestamp", "enabled", "max_amount_cents", "user_amount_cents", "potential_amount_cents"]
+TIMELINE_ORDER = [
+    "rev_timestamp", "enabled", "max_amount_cents", "_prov_end", "user_amount_cents", "potential_amount_cents",
+    "source",
+]
 
 
 def build_intervals(stitched: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
@@ -109,45 +111,61 @@ def build_intervals(stitched: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
     are dropped, so of current revisions sharing an instant only the last
     survives.
 
-    ``lookup_end`` is the end used for point lookups: where a clipped end equals
-    the next interval's start, that instant belongs to the later revision, so
-    each instant lies in at most one lookup interval. ``_prov_end`` is kept as
-    an ordering key for later windows.
+    ``_prov_end`` and ``_day`` are kept as ordering and chunk keys for later
+    steps (:func:`with_lookup_end`, :func:`limit_increase_events`).
+
+    Rows are windowed per ``(customer, day)``; the next start across a day
+    boundary is the earliest start of a later day of that customer, taken
+    from a per-day table (see :mod:`headroom.operators.sequence`).
     """
-    by_user = Window.partitionBy("user_id")
-    current_first = by_user.orderBy(
-        F.col("source").asc(),  # "current" sorts before "legacy"
-        F.col("rev_timestamp").asc_nulls_first(),
-        F.col("enabled").asc_nulls_first(),
-        F.col("max_amount_cents").asc_nulls_first(),
-        F.col("user_amount_cents").asc_nulls_first(),
-        F.col("potential_amount_cents").asc_nulls_first(),
-    )
-    next_current = F.when(
+    is_current = F.col("source") == CURRENT
+    rows = stitched.withColumn("_day", F.to_date("rev_timestamp"))
+    days = rows.groupBy("user_id", "_day").agg(
+        F.min("rev_timestamp").alias("_first_any"),
+        F.min(F.when(is_current, F.col("rev_timestamp"))).alias("_first_current"),
+    )
+    rows = rows.join(
+        link_next(days, "user_id", "_day", {"_first_any": "_later_any", "_first_current": "_later_current"}),
+        ["user_id", "_day"],
+    )
+    current_first = chunk_window("user_id", "_day", [F.col("source").asc(), *ascending(CURRENT_ORDER)])
+    next_current_today = F.when(
         F.lead("source").over(current_first) == CURRENT, F.lead("rev_timestamp").over(current_first)
     )
-    prov_end = F.when(
-        F.col("source") == CURRENT,
-        F.coalesce(next_current - one_micro(), lit_ts(params.open_end)),
-    ).otherwise(F.col("legacy_end"))
-
-    ordered = by_user.orderBy(*_timeline_order())
-    next_start = F.lead("rev_timestamp").over(ordered)
+    next_current = F.coalesce(next_current_today, F.col("_later_current"))
+    prov_end = F.when(is_current, F.coalesce(next_current - one_micro(), lit_ts(params.open_end))).otherwise(
+        F.col("legacy_end")
+    )
+    ordered = chunk_window("user_id", "_day", ascending(TIMELINE_ORDER))
+    next_start = F.coalesce(F.lead("rev_timestamp").over(ordered), F.col("_later_any"))
     end = (
         F.when(next_start.isNull(), F.col("_prov_end"))
         .when(F.col("_prov_end").isNull(), next_start)
         .otherwise(F.least(F.col("_prov_end"), next_start))
     )
-    kept = (
-        stitched.withColumn("_prov_end", prov_end)
+    return (
+        rows.withColumn("_prov_end", prov_end)
         .withColumn("end_timestamp", end)
         .filter(F.col("rev_timestamp") <= F.col("end_timestamp"))
+        .drop("_later_any", "_later_current")
     )
-    next_kept = F.lead("rev_timestamp").over(ordered)
+
+
+def with_lookup_end(intervals: DataFrame) -> DataFrame:
+    """Add ``lookup_end``, the end used for point lookups.
+
+    Where a clipped end equals the next interval's start, that instant belongs
+    to the later revision, so each instant lies in at most one lookup interval.
+    """
+    kept = intervals
+    ordered = chunk_window("user_id", "_day", ascending(TIMELINE_ORDER))
+    kept_days = kept.groupBy("user_id", "_day").agg(F.min("rev_timestamp").alias("_first_kept"))
+    kept = kept.join(link_next(kept_days, "user_id", "_day", {"_first_kept": "_later_kept"}), ["user_id", "_day"])
+    next_kept = F.coalesce(F.lead("rev_timestamp").over(ordered), F.col("_later_kept"))
     lookup_end = F.when(next_kept == F.col("end_timestamp"), F.col("end_timestamp") - one_micro()).otherwise(
         F.col("end_timestamp")
     )
-    return kept.withColumn("lookup_end", lookup_end)
+    return kept.withColumn("lookup_end", lookup_end).drop("_later_kept")
 
 
 def limit_timeline(intervals: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
@@ -203,10 +221,9 @@ def limit_instruments(effective: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def limit_increase_events(eff_intervals: DataFrame) -> DataFrame:
     """Revisions whose effective limit exceeds the previous revision's (re-enabling counts)."""
-    ordered = Window.partitionBy("user_id").orderBy(*_timeline_order())
-    prev = F.lag("limit").over(ordered)
+    rows = eff_intervals.withColumn("_day", F.to_date("rev_timestamp"))
     return (
-        eff_intervals.withColumn("prev_limit", prev)
+        previous_in_order(rows, "user_id", "_day", TIMELINE_ORDER, "limit", "prev_limit")
         .filter(F.col("prev_limit").isNotNull() & (F.col("limit") > F.col("prev_limit")))
         .select("user_id", F.col("rev_timestamp").alias("increase_date"), "limit", "prev_limit")
     )

@@ -57,7 +57,7 @@ def test_cutover_drops_legacy_rows_at_or_after_it_and_legacy_only_customers(spar
     assert rows[0]["end_timestamp"] == dt.datetime(2024, 1, 1)
     # ... and a lookup at that instant returns the later, current revision
     probe = spark.createDataFrame([(USER, dt.datetime(2024, 1, 1))], "user_id string, t timestamp_ntz")
-    hit = asof_join(probe, b.eff_intervals.select("user_id", "rev_timestamp", "lookup_end", "source"), "user_id", "t")
+    hit = asof_join(probe, b.lookup_intervals.select("user_id", "rev_timestamp", "lookup_end", "source"), "user_id", "t")
     assert [r["source"] for r in hit.collect()] == ["current"]
 
 
@@ -82,7 +82,7 @@ def test_limit_lookup_keeps_every_probe(spark):
         [(USER, dt.datetime(2024, 1, 15)), (USER, dt.datetime(2024, 1, 15)), (USER, dt.datetime(2023, 1, 1))],
         "user_id string, t timestamp_ntz",
     )
-    hit = asof_join(probes, b.eff_intervals.select("user_id", "rev_timestamp", "lookup_end", "limit"), "user_id", "t", how="left")
+    hit = asof_join(probes, b.lookup_intervals.select("user_id", "rev_timestamp", "lookup_end", "limit"), "user_id", "t", how="left")
     assert sorted((r["limit"] is None, r["limit"]) for r in hit.collect()) == [(False, 500.0), (False, 500.0), (True, None)]
     assert hit.filter(F.col("limit").isNull()).count() == 1
 
