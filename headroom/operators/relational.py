@@ -26,12 +26,12 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
 
 
 def repeated_keys(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
-    """Every row of a key except the first by ``order`` (rows that lose a one-per-key selection)."""
-    from pyspark.sql import Window
+    """Every row of a key except the first by ``order`` (rows that lose a one-per-key selection).
 
-    keys = [key] if isinstance(key, str) else list(key)
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.filter(F.col("_rank") > 1).drop("_rank")
+    The multiset difference with :func:`first_per_key`, so no key's rows
+    have to meet in one task.
+    """
+    return df.exceptAll(first_per_key(df, key, order))
 
 
 def desc_nulls_first(c: Column) -> list[Column]:
