@@ -56,3 +56,34 @@ def test_density_matches_direct_sum(training):
         assert got[k]["x"] == pytest.approx(x)
         assert got[k]["density"] == pytest.approx(dens, rel=1e-9)
         assert got[k]["scaled_density"] == pytest.approx(dens * n * (hi - lo) / 30, rel=1e-9)
+
+
+def _within_rank(values, q, got, n):
+    """Some rank of ``got`` lies within 0.01 * n of q * n, allowing one rank for discreteness."""
+    sample = sorted(values)
+    lo = sample.index(got) + 1
+    hi = len(sample) - sample[::-1].index(got)
+    target = q * n
+    return lo - 1 - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_ccf_quantiles_are_within_rank_error(training):
+    rows = training.collect()
+    out = diag.ccf_quantiles(training).collect()
+    for r in out:
+        vals = [x["ccf"] for x in rows if x["ccf"] is not None and (r["product"] == "ALL" or x["product"] == r["product"])]
+        assert r["rows"] == len(vals)
+        assert _within_rank(vals, r["q"], r["ccf_at_q"], len(vals))
+
+
+def test_utilization_quantiles_are_within_rank_error(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    util = jobs.daily_utilization(spark, data_dir).filter("utilization is not null").collect()
+    by_month = {}
+    for r in util:
+        by_month.setdefault(r["day"].replace(day=1), []).append(r["utilization"])
+    out = diag.utilization_quantiles(jobs.daily_utilization(spark, data_dir)).collect()
+    assert {r["month"] for r in out} == set(by_month)
+    for r in out:
+        vals = by_month[r["month"]]
+        assert r["rows"] == len(vals) and _within_rank(vals, r["q"], r["utilization_at_q"], len(vals))
