@@ -51,8 +51,8 @@ class CreditBuild:
 
     @cached_property
     def lookup_intervals(self) -> DataFrame:
-        """Effective intervals with ``lookup_end``, for point-in-time limit lookups."""
-        return self._materialise(lim.with_lookup_end(self.eff_intervals))
+        """Effective intervals with ``lookup_end``, for point-in-time limit lookups (read once per job)."""
+        return lim.with_lookup_end(self.eff_intervals)
 
     @cached_property
     def timeline(self) -> DataFrame:
