@@ -414,6 +414,51 @@ def reason_label(trigger: Column) -> Column:
 
 # --- all triggers in one pass -------------------------------------------------------
 
+def collection_candidates(
+    dunning_log: DataFrame, accounts: DataFrame, users: DataFrame, params: Params = DEFAULT_PARAMS
+) -> DataFrame:
+    """Dunning-stage and cancellation-notice signals from one scan of the collection log.
+
+    One expression names the trigger of each row (legacy status codes, current
+    action codes, task steps with spaces as ``_``, the cancellation template
+    on or after ``notice_since``); task rows reach their customers through a
+    left join restricted to task rows, and notices must name a known
+    customer. Returns ``(user_id, trigger, event_date, check_date)``.
+    """
+    source, code = F.col("source"), F.col("code")
+    action = F.when(source == "task", F.replace(code, F.lit(" "), F.lit("_"))).otherwise(code)
+    day = F.to_date("created_at")
+    trigger = None
+    for stage, (legacy_codes, current_codes) in {
+        "dunning_second_reminder_date": (LEGACY_SECOND_REMINDER, CURRENT_SECOND_REMINDER),
+        "dunning_downgrade_date": (LEGACY_DOWNGRADE, CURRENT_DOWNGRADE),
+        "dunning_closure_date": (LEGACY_CLOSURE, CURRENT_CLOSURE),
+    }.items():
+        legacy_hit = (source == "legacy_status") & action.isin(*legacy_codes)
+        current_hit = source.isin("action", "task") & action.isin(*current_codes)
+        trigger = (F.when(legacy_hit, F.lit(stage)) if trigger is None else trigger.when(legacy_hit, F.lit(stage)))
+        trigger = trigger.when(current_hit, F.lit(stage))
+    notice_hit = (source == "notice") & (code == CANCELLATION_TEMPLATE) & (day >= lit_date(params.notice_since))
+    trigger = trigger.when(notice_hit, F.lit("infocard_date"))
+    rows = dunning_log.select(
+        "user_id", "account_id", source.alias("_source"), trigger.alias("trigger"), day.alias("event_date")
+    ).filter(F.col("trigger").isNotNull())
+    owners = accounts.filter(F.col("user_id").isNotNull()).select(
+        F.col("encoded_key").alias("_account"), F.col("user_id").alias("_owner")
+    ).distinct()
+    rows = rows.join(owners, (rows["_source"] == "task") & (rows["account_id"] == owners["_account"]), "left")
+    rows = rows.select(
+        F.when(F.col("_source") == "task", F.col("_owner")).otherwise(F.col("user_id")).alias("user_id"),
+        "trigger",
+        "event_date",
+    ).filter(F.col("user_id").isNotNull())
+    known = users.select(F.col("id").alias("_known"))
+    rows = rows.join(known, (rows["trigger"] == "infocard_date") & (rows["user_id"] == known["_known"]), "left")
+    return rows.filter((F.col("trigger") != "infocard_date") | F.col("_known").isNotNull()).select(
+        "user_id", "trigger", "event_date", F.col("event_date").alias("check_date")
+    )
+
+
 def _candidates(df: DataFrame, trigger: str, date_col: str, check_col: str | None = None) -> DataFrame:
     return df.select(
         "user_id",
@@ -444,42 +489,7 @@ def trigger_candidates(
     and a loan's write-off date is its latest unreversed booking, which is
     eligible exactly when that latest booking is.
     """
-    legacy = dunning_log.filter(F.col("source") == "legacy_status").select(
-        "user_id", F.col("code").alias("action"), F.to_date("created_at").alias("event_date")
-    )
-    owners = accounts.filter(F.col("user_id").isNotNull()).select(
-        F.col("encoded_key").alias("account_id"), "user_id"
-    ).distinct()
-    current = dunning_log.filter(F.col("source") == "action").select(
-        "user_id", F.col("code").alias("action"), F.to_date("created_at").alias("event_date")
-    ).unionByName(
-        dunning_log.filter(F.col("source") == "task")
-        .select("account_id", "code", "created_at")
-        .join(owners, "account_id")
-        .select("user_id", F.replace(F.col("code"), F.lit(" "), F.lit("_")).alias("action"),
-                F.to_date("created_at").alias("event_date"))
-    )
-    stage_codes = {
-        "dunning_second_reminder_date": (LEGACY_SECOND_REMINDER, CURRENT_SECOND_REMINDER),
-        "dunning_downgrade_date": (LEGACY_DOWNGRADE, CURRENT_DOWNGRADE),
-        "dunning_closure_date": (LEGACY_CLOSURE, CURRENT_CLOSURE),
-    }
-    legacy_stage = None
-    current_stage = None
-    for stage, (legacy_codes, current_codes) in stage_codes.items():
-        cond_l, cond_c = F.col("action").isin(*legacy_codes), F.col("action").isin(*current_codes)
-        legacy_stage = F.when(cond_l, F.lit(stage)) if legacy_stage is None else legacy_stage.when(cond_l, F.lit(stage))
-        current_stage = F.when(cond_c, F.lit(stage)) if current_stage is None else current_stage.when(cond_c, F.lit(stage))
-    dunning = legacy.withColumn("trigger", legacy_stage).unionByName(current.withColumn("trigger", current_stage)).filter(
-        F.col("trigger").isNotNull()
-    ).select("user_id", "trigger", "event_date", F.col("event_date").alias("check_date"))
-
-    notices = dunning_log.filter(
-        (F.col("source") == "notice")
-        & (F.col("code") == CANCELLATION_TEMPLATE)
-        & (F.to_date("created_at") >= lit_date(params.notice_since))
-    ).select("user_id", F.to_date("created_at").alias("event_date"))
-    notices = notices.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    dunning = collection_candidates(dunning_log, accounts, users, params)
 
     insolvency = parties.filter((F.col("type") == "RESPONDENT") & F.col("origin_date").isNotNull()).select(
         F.col("customer_id").alias("user_id"),
@@ -518,7 +528,6 @@ def trigger_candidates(
 
     parts = [
         dunning,
-        _candidates(notices, "infocard_date", "event_date"),
         _candidates(insolvency, "insolvency_date", "event_date", "check_date"),
         _candidates(dpd_threshold_candidates(spells, params), "dpd_90_date", "event_date"),
         _candidates(od, "write_off_date", "write_off_date"),
