@@ -80,70 +80,86 @@ def customer_limit_history(spark: SparkSession, data_dir: str, user_id: str | No
 # --- default triggers ------------------------------------------------------------------
 
 def legacy_dunning_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible date of each dunning stage from the legacy status log."""
     b = _build(spark, data_dir, LIMIT_TABLES + ("dunning_log",))
     return b.legacy_dunning
 
 
 def dunning_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-system dunning actions and task steps as one log keyed by customer."""
     b = _build(spark, data_dir, ("dunning_log", "accounts"))
     return b.action_log
 
 
 def current_dunning_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible date of each dunning stage from the current-system action log."""
     return _build(spark, data_dir, LIMIT_TABLES + ("dunning_log", "accounts")).current_dunning
 
 
 def dunning_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest second-reminder, downgrade and closure dates across both dunning systems."""
     return _build(spark, data_dir, LIMIT_TABLES + ("dunning_log", "accounts")).dunning
 
 
 def instalment_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible instalment-loan cancellation notice per known customer."""
     return _build(spark, data_dir, LIMIT_TABLES + ("dunning_log",)).cancellations
 
 
 def insolvency_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible insolvency case date where the customer is the respondent."""
     return _build(spark, data_dir, LIMIT_TABLES + ("insolvency_parties",)).insolvencies
 
 
 def daily_days_past_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One days-past-due value per arrears spell and calendar day."""
     b = _build(spark, data_dir, ("arrears_spells",))
     return d.daily_days_past_due(b.t["arrears_spells"], b.params)
 
 
 def dpd_threshold_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible day a customer is exactly 90 days past due."""
     return _build(spark, data_dir, LIMIT_TABLES + ("arrears_spells",)).dpd
 
 
 def overdraft_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net eligible overdraft write-off per customer, its latest date and top closure type."""
     return _build(spark, data_dir, LIMIT_TABLES + ("ledger_txns",)).overdraft_write_offs
 
 
 def loan_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest eligible, unreversed write-off per written-off loan and customer."""
     return _build(spark, data_dir, LIMIT_TABLES + ("ledger_txns", "accounts")).loan_write_offs
 
 
 def hyphenated_loan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan key as an 8-4-4-4-12 identifier."""
     b = _build(spark, data_dir, ("accounts",))
     return d.hyphenated_loan_keys(b.t["accounts"])
 
 
 def first_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest overdraft (with a closure record) or loan write-off per customer."""
     return _build(spark, data_dir, LIMIT_TABLES + ("ledger_txns", "accounts")).write_offs
 
 
 def bureau_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with an eligible negative rating from the main bureau."""
     return _build(spark, data_dir, LIMIT_TABLES + ("bureau_responses",)).ratings
 
 
 def bureau_feature_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with an eligible, unretracted hard-negative bureau feature."""
     return _build(spark, data_dir, LIMIT_TABLES + ("bureau_responses",)).features
 
 
 def confirmed_bureau_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day a negative rating and a hard-negative feature coincide."""
     return _build(spark, data_dir, LIMIT_TABLES + ("bureau_responses",)).schufa
 
 
 def rating_only_bureau_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First eligible worst rating from the second bureau."""
     return _build(spark, data_dir, LIMIT_TABLES + ("bureau_responses",)).crif
 
 
@@ -159,15 +175,18 @@ def default_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers having each trigger, and customers defaulting because of it."""
     b = _build(spark, data_dir, SNAPSHOT_TABLES)
     return diag.trigger_coverage(b.trigger_events, b.snapshot, spark)
 
 
 def default_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaulted customers per default month and reason."""
     return diag.default_reason_counts(_build(spark, data_dir, SNAPSHOT_TABLES).snapshot)
 
 
 def default_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each opening-month cohort defaulting within a year of opening."""
     b = _build(spark, data_dir, SNAPSHOT_TABLES)
     return diag.default_cohorts(b.openings, b.snapshot, b.params.horizon_days)
 
@@ -175,11 +194,13 @@ def default_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- arrears portfolio -------------------------------------------------------------------
 
 def dpd_bucket_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per day in each days-past-due bucket."""
     b = _build(spark, data_dir, ("arrears_spells",))
     return diag.dpd_bucket_daily_counts(d.daily_days_past_due(b.t["arrears_spells"], b.params))
 
 
 def distinct_customers_in_arrears_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers with at least one day in arrears, per month."""
     b = _build(spark, data_dir, ("arrears_spells",))
     return diag.distinct_customers_in_arrears(b.t["arrears_spells"], b.params)
 
@@ -198,35 +219,43 @@ def ingest_plan_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repayment_plan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's repayment plans from the tracker, the plan system and plan loans."""
     return _build(spark, data_dir, ("repayment_plans", "accounts")).plan_products
 
 
 def facility_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each overdraft facility tagged with its customer's plans, or as a plain overdraft."""
     return _build(spark, data_dir, LIMIT_TABLES + ("repayment_plans", "accounts")).facilities
 
 
 def daily_plan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding plan-loan balance per customer at the start of each calendar day."""
     b = _build(spark, data_dir, ("loan_balance_history", "accounts"))
     return x.daily_plan_balances(b.plan_rows, b.params)
 
 
 def latest_limit_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest limit increase in the year before each customer's default."""
     return _build(spark, data_dir, SNAPSHOT_TABLES).latest_increase
 
 
 def reference_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation point of each defaulted facility and plan."""
     return _build(spark, data_dir, TRAINING_TABLES).references
 
 
 def position_at_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limit and drawn balance at each observation's reference date."""
     return _build(spark, data_dir, TRAINING_TABLES).positions
 
 
 def exposure_at_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure at default added to each observation."""
     return _build(spark, data_dir, TRAINING_TABLES).exposures
 
 
 def ccf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilisation and conversion factor of every valid observation, before selection."""
     return _build(spark, data_dir, TRAINING_TABLES).candidates
 
 
@@ -248,6 +277,7 @@ def training_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate observations that lose the one-row-per-customer selection."""
     b = _build(spark, data_dir, TRAINING_TABLES)
     candidates = b.candidates.checkpoint()
     return x.repeated_customer_rows(candidates, x.ccf_training_set(candidates, b.params))
@@ -256,46 +286,57 @@ def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- training-set reports --------------------------------------------------------------------
 
 def horizon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training observations per horizon bucket (reference date to default)."""
     return diag.horizon_profile(training_set(spark, data_dir))
 
 
 def ccf_by_horizon_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean conversion factor per horizon bucket and product."""
     return diag.ccf_by_horizon_bucket(training_set(spark, data_dir))
 
 
 def ccf_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram of the conversion factor, capped at 2."""
     return diag.ccf_histogram(training_set(spark, data_dir))
 
 
 def ccf_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of the capped conversion factor on a 200-point grid."""
     return diag.ccf_density(training_set(spark, data_dir))
 
 
 def ccf_maximum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest conversion factor and the training set's row count."""
     return diag.ccf_maximum(training_set(spark, data_dir))
 
 
 def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows breaking each data-quality rule."""
     return diag.quality_rule_counts(training_set(spark, data_dir))
 
 
 def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows breaking each data-quality rule."""
     return diag.quality_rule_violations(training_set(spark, data_dir))
 
 
 def product_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of one product (default RP_0)."""
     return diag.product_slice(training_set(spark, data_dir))
 
 
 def training_set_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last five training rows in customer order."""
     return diag.training_set_preview(training_set(spark, data_dir))
 
 
 def stringified_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set with every value as text, nulls kept."""
     return diag.stringified_export(training_set(spark, data_dir))
 
 
 def exposure_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limits, balances, exposures and mean factor by product and default reason."""
     return diag.exposure_by_reason(training_set(spark, data_dir))
 
 
@@ -305,17 +346,20 @@ def ccf_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate conversion-factor quantiles per product and overall."""
     return diag.ccf_quantiles(training_set(spark, data_dir))
 
 
 # --- utilisation ------------------------------------------------------------------------------
 
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily snapshot with the limit in force and the share drawn."""
     b = _build(spark, data_dir, LIMIT_TABLES + ("daily_balances",))
     return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.lookup_intervals, b.params.broadcast_max_rows)
 
 
 def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily utilisation per month."""
     return diag.utilization_quantiles(daily_utilization(spark, data_dir))
 
 
