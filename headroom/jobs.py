@@ -29,6 +29,7 @@ def _build(spark: SparkSession, data_dir: str, names, params: Params = DEFAULT_P
 
 
 def layout(spark: SparkSession, mode: str = "training") -> DatasetLayout:
+    """Raw and processed folders of a mode under the output root."""
     return DatasetLayout(output_root(spark), mode)
 
 

@@ -513,18 +513,7 @@ def trigger_candidates(
         .agg(F.max("event_date").alias("event_date"))
     )
 
-    ratings = bureau.filter(
-        F.col("rating").isin(*NEGATIVE_RATINGS) & F.col("provider").startswith(MAIN_BUREAU_PREFIX)
-    ).select("user_id", F.to_date("requested_on").alias("event_date"))
-    features = (
-        bureau.filter(F.col("merkmalcode").isin(*HARD_NEGATIVE_FEATURES) & F.col("merkmal").isNotNull())
-        .filter(~retracted(F.col("merkmal")))
-        .select("user_id", F.to_date("requested_on").alias("event_date"))
-    )
-    coincide = ratings.join(features, ["user_id", "event_date"], "left_semi")
-    crif = bureau.filter(
-        (F.col("provider") == SECOND_BUREAU) & (F.col("rating") == SECOND_BUREAU_WORST_RATING)
-    ).select("user_id", F.to_date("requested_on").alias("event_date"))
+    bureau_days = bureau_candidates(bureau)
 
     parts = [
         dunning,
@@ -532,12 +521,46 @@ def trigger_candidates(
         _candidates(dpd_threshold_candidates(spells, params), "dpd_90_date", "event_date"),
         _candidates(od, "write_off_date", "write_off_date"),
         _candidates(latest_per_loan, "write_off_date", "event_date"),
-        _candidates(coincide, "schufa_insolvency_date", "event_date"),
-        _candidates(crif, "crif_insolvency_date", "event_date"),
+        bureau_days,
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def bureau_candidates(bureau: DataFrame) -> DataFrame:
+    """Both bureau triggers from one scan: an aggregation per customer and day.
+
+    A day is a main-bureau candidate when it has a negative rating and an
+    unretracted hard-negative feature, and a second-bureau candidate when it
+    has a worst rating from that bureau. The per-day aggregation replaces a
+    self-join of ratings and features and combines map-side.
+    """
+    negative_rating = F.col("rating").isin(*NEGATIVE_RATINGS) & F.col("provider").startswith(MAIN_BUREAU_PREFIX)
+    hard_feature = (
+        F.col("merkmalcode").isin(*HARD_NEGATIVE_FEATURES) & F.col("merkmal").isNotNull() & ~retracted(F.col("merkmal"))
+    )
+    worst_second = (F.col("provider") == SECOND_BUREAU) & (F.col("rating") == SECOND_BUREAU_WORST_RATING)
+    flagged = bureau.select(
+        "user_id",
+        F.to_date("requested_on").alias("event_date"),
+        F.coalesce(negative_rating, F.lit(False)).alias("_rating"),
+        F.coalesce(hard_feature, F.lit(False)).alias("_feature"),
+        F.coalesce(worst_second, F.lit(False)).alias("_second"),
+    ).filter(F.col("_rating") | F.col("_feature") | F.col("_second"))
+    days = flagged.groupBy("user_id", "event_date").agg(
+        F.bool_or("_rating").alias("_rating"), F.bool_or("_feature").alias("_feature"), F.bool_or("_second").alias("_second")
+    )
+    triggers = F.filter(
+        F.array(
+            F.when(F.col("_rating") & F.col("_feature"), F.lit("schufa_insolvency_date")),
+            F.when(F.col("_second"), F.lit("crif_insolvency_date")),
+        ),
+        lambda t: t.isNotNull(),
+    )
+    return days.select("user_id", F.explode(triggers).alias("trigger"), "event_date").select(
+        "user_id", "trigger", "event_date", F.col("event_date").alias("check_date")
+    )
+
+
 def gated_trigger_events(candidates: DataFrame, openings: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """First eligible date per customer and trigger: one join with the openings, one aggregation."""
     tiers = F.create_map(*[F.lit(x) for name, tier, _ in TRIGGERS for x in (name, tier)])
