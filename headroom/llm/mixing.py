@@ -129,6 +129,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                  .withColumn("words", F.least("end", (F.col("block") + 1) * block_words)
                              - F.greatest("begin", F.col("block") * block_words))
                  .select("source_no", "block", "stream", "epoch", "words"))
+    # Spark takes the schedule for as small as the chunk numbers it is made from; it must not be broadcast.
+    slots = slots.hint("merge")
     return placed, slots.join(stretches, ["source_no", "block"]).select("slot", "source_no", "stream", "epoch", "words")
 
 
