@@ -20,6 +20,13 @@ from headroom.llm import words as w
 UNSAFE_NEXT = np.zeros(256, bool)
 UNSAFE_NEXT[:0x21] = True
 UNSAFE_NEXT[[0x7F, 0xC2, 0xCC, 0xCD, 0xE1, 0xE2, 0xE3, 0xEF]] = True
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+# ASCII marks end a word; the bar stays, as it occurs inside special tokens.
+IS_MARK = np.zeros(256, bool)
+IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "|"]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 MEMO_PIECES = 1_000_000
 SLICE_BYTES = 1 << 23  # larger slices repeat more of their pieces
 
@@ -42,6 +49,8 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = load(path)
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._forget()
 
     def _forget(self) -> None:
@@ -74,11 +83,15 @@ class Encoder:
         spaces = spaces[~UNSAFE_NEXT[t.data[spaces + 1]]]
         is_cut = np.zeros(len(t.data) + 1, bool)
         is_cut[t.rows] = is_cut[spaces] = True
+        is_cut[1:-1] |= IS_LETTER[t.data[:-1]] & IS_MARK[t.data[1:]]
         cuts = np.flatnonzero(is_cut)
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(t.rows), np.int64)
+        data = t.data
+        if self.lowers and b"<|" not in data.tobytes():  # special tokens are told apart by case
+            data = LOWER[data]
         pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(t.data)])
+            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
         which = coded.indices.to_numpy()
         places = self._places(coded.dictionary.to_pylist())[which]
