@@ -48,9 +48,12 @@ class TokenFile:
     def __init__(self, path: str):
         self.reader = pa.ipc.open_file(open_file(path))
         self.length = self.reader.schema.field("ids").type.list_size
+        self._open: tuple[int, pa.RecordBatch] | None = None
 
     def _values(self, batch: int, column: str) -> pa.Array:
-        return self.reader.get_batch(batch).column(column).flatten()
+        if self._open is None or self._open[0] != batch:
+            self._open = batch, self.reader.get_batch(batch)
+        return self._open[1].column(column).flatten()
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of sequence ``i``; the ids are a view of the file."""
