@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm.mixing import mix_sources, words_taken
+from headroom.llm.neardup import near_duplicates
 from headroom.llm.packing import pack_documents
 from headroom.llm.perplexity import quality_rules
+from headroom.llm.substrings import remove_repeats
 from headroom.llm.tokenfiles import read_token_files, write_token_files
 from headroom.llm.tokens import tokenizer_path
 
@@ -34,3 +36,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token ids in Arrow files; returns what reading them back gives per document."""
     return read_token_files(write_token_files(documents(spark, data_dir), tokenizer_path("word_bpe_49k.json")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 75% of their five-word shingles."""
+    return near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur twice in the corpus."""
+    return remove_repeats(documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -146,8 +146,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             start = stop
 
 
-def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     """A list column whose rows take ``counts`` values in turn."""
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
