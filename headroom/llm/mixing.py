@@ -141,3 +141,12 @@ def words_taken(placed: DataFrame, stretches: DataFrame) -> DataFrame:
     none = placed.where("size = 0").withColumn("taken", F.lit(None).cast("long"))
     return some.unionByName(none).select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def copies_taken(placed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """How often whole documents appear (row_key, copies): once per epoch that takes at least half of their words."""
+    passes = stretches.groupBy("source_no", "stream", "epoch").agg(F.sum("words").alias("words"))
+    taken = (placed.where("size > 0").join(passes, ["source_no", "stream"], "left")
+             .groupBy("row_key", "stream").agg(F.count(F.when(F.col("words") * 2 >= F.col("size"), 1)).alias("copies")))
+    # Rows that repeat an id and text share its copies evenly.
+    return taken.groupBy("row_key").agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")

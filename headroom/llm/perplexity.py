@@ -201,14 +201,15 @@ def score(docs: DataFrame, models: DataFrame, doc_id: str = "doc_id", text: str
             n = np.diff(rows)
             mean = -w.row_sums(logs, rows) / np.maximum(n, 1)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "lang": pa.array(names),
+                "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "lang": pa.array(names),
                 **{k: v.astype(np.int64) for k, v in surface_stats(texts).items()},
                 "log_perplexity": pa.array(mean, mask=n == 0)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
                        F.coalesce(F.col(lang).cast("string"), F.lit(SHARED)).alias("lang"))
-    return rows.mapInArrow(measure, f"doc_id {kind}, lang string, {STATS}, log_perplexity double")
+    return rows.mapInArrow(measure, f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
 
 
 def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -221,6 +222,7 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     than ``band`` interquartile ranges below the first or above the third quartile
     of the documents of the same language that pass the base rules.
 
+    The result has one row per document, with ``row_key`` as a hash of id and text.
     Null and empty texts have no words and fail. Rows are judged one by one, so
     repeated rows and null ids give equal verdicts; an empty table gives an empty
     result. Columns other than the three named are not read.
@@ -237,5 +239,5 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest") - 1e-9, F.col("highest") + 1e-9), F.lit(True))
     return (scored.join(F.broadcast(bands), "lang", "left")  # one row for each of at most 65 languages
             .withColumn("kept", ~F.col("base_failed") & inside)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+            .select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", F.exp("log_perplexity").alias("perplexity"), "lowest", "highest"))

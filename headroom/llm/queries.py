@@ -20,7 +20,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface statistics of every document and whether it passes them and its language's perplexity band."""
-    return quality_rules(documents(spark, data_dir))
+    return quality_rules(documents(spark, data_dir)).drop("row_key")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

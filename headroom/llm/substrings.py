@@ -246,3 +246,37 @@ def _spans(gone: np.ndarray, first: np.ndarray) -> pa.Array:
     base = np.repeat(first[:-1], counts)
     pairs = pa.StructArray.from_arrays([pa.array((x - base).astype(np.int32)) for x in (begins, ends)], ["first", "end"])
     return w.lists(pairs, counts)
+
+
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without the given stretches of words; white space before a stretch stays."""
+    parts = []
+    for batch in w.slices(iter([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])]), "text"):
+        t, gone = w.Texts(batch.column("text")), batch.column("spans")
+        counts = gone.value_lengths().fill_null(0).to_numpy()
+        first, end = (gone.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("first", "end"))
+        row = np.repeat(np.arange(len(counts)), counts)
+        begins = np.append(t.starts, len(t.data))
+        stops = np.where(end < t.n_words[row], begins[np.minimum(t.first[row] + end, len(t.starts))], t.rows[row + 1])
+        cover = np.zeros(len(t.data) + 1, np.int64)
+        np.add.at(cover, begins[t.first[row] + first], 1)
+        np.add.at(cover, stops, -1)
+        keep = np.cumsum(cover)[:-1] == 0
+        places = np.concatenate([[0], np.cumsum(keep)])[t.rows].astype(np.int32)
+        parts.append(pa.StringArray.from_buffers(len(counts), pa.py_buffer(places), pa.py_buffer(t.data[keep])))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def keep_rest(docs: DataFrame, removed: DataFrame, text: str = "text", min_words: int = 35) -> DataFrame:
+    """The documents with what :func:`remove_repeats` leaves of their texts; those that lose every word go."""
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return without_spans(texts, spans)
+
+    body = F.coalesce(F.col(text), F.lit(""))
+    verdict = (removed.where("n_removed > 0").dropDuplicates(KEY)
+               .select(F.struct(*KEY).alias("_key"), (F.col("n_removed") == F.col("n_words")).alias("_all"), F.col("spans").alias("_spans")))
+    key = F.struct(F.xxhash64(body).alias("k1"), F.xxhash64(F.lit(min_words), body).alias("k2"))
+    joined = docs.withColumn("_key", key).join(verdict, "_key", "left").where("not coalesce(_all, false)")
+    changed = joined.where("_spans is not null").withColumn(text, rest(text, "_spans"))
+    return joined.where("_spans is null").select(docs.columns).union(changed.select(docs.columns))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15  # odd multipliers, hence invertible modulo 2**64
 WORD_BASE = 0xD6E8FEB86659FD93
 
