@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm.mixing import mix_sources, words_taken
@@ -12,6 +12,8 @@ from headroom.llm.perplexity import quality_rules
 from headroom.llm.substrings import remove_repeats
 from headroom.llm.tokenfiles import read_token_files, write_token_files
 from headroom.llm.tokens import tokenizer_path
+from headroom.llm.toxicity import fit, score_toxicity
+from headroom.llm.vectors import similar_vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur twice in the corpus."""
     return remove_repeats(documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def held_out() -> Column:
+    """A fifth of all documents, by a checksum of their id, that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from the labelled documents that are not held out."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = fit(docs.where(~held_out()).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.9 and the groups they form."""
+    return similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
