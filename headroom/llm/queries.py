@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.llm.attribution import attribute_tokens
+from headroom.llm.cotraining import score_quality
 from headroom.llm.mixing import mix_sources, words_taken
 from headroom.llm.neardup import near_duplicates
 from headroom.llm.packing import pack_documents
@@ -67,3 +69,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors linked by a cosine of at least 0.9 and the groups they form."""
     return similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, by classifiers of its wording and of its metadata."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    return score_quality(documents(spark, data_dir), labels, ~held_out()).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each line of every document, from one encoding of the whole text."""
+    return attribute_tokens(documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
