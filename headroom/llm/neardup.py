@@ -26,9 +26,9 @@ from headroom.llm.components import connected_components
 from headroom.llm.storage import Scratch
 
 BANDS, BAND_ROWS = 32, 4  # misses a pair of similarity 0.75 with probability 5e-6
-SAMPLES, SKETCH_BITS = 256, 1024
-# Pairs whose sketches suggest less than this are not confirmed: 3.7 standard deviations below 0.75.
-LEAST_ESTIMATE = 0.65
+SAMPLES, SKETCH_BITS = 512, 2048
+# Pairs whose sketches suggest less than this are not confirmed: 3.6 standard deviations below 0.75.
+LEAST_ESTIMATE = 0.67
 BLOCK = 1024
 _random = np.random.default_rng(5)
 MULTIPLIERS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -62,6 +62,14 @@ def min_hashes(hashes: np.ndarray, rows: np.ndarray, samples: int) -> np.ndarray
     return values
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """Keys of the buckets of each text, one row per text, from its first MinHash values."""
+    keys = np.zeros((BANDS, values.shape[1]), np.uint64)
+    for k in range(BANDS * BAND_ROWS):
+        keys[k // BAND_ROWS] = w.mix(keys[k // BAND_ROWS] + values[k] + np.uint64(k // BAND_ROWS))
+    return np.ascontiguousarray(keys.T).view(np.int64)
+
+
 def odd_sketches(values: np.ndarray) -> np.ndarray:
     """Parity bitmap of each column of MinHash values, packed into bytes."""
     n = values.shape[1]
@@ -95,32 +103,30 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
         for batch in w.slices(batches, "text"):
             hashes, rows, first = shingles(w.Texts(batch.column("text")), size)
             some = np.diff(rows) > 0
-            values = min_hashes(hashes, rows, BANDS * BAND_ROWS)
-            keys = np.zeros((BANDS, values.shape[1]), np.uint64)
-            for k in range(BANDS * BAND_ROWS):
-                keys[k // BAND_ROWS] = w.mix(keys[k // BAND_ROWS] + values[k] + np.uint64(k // BAND_ROWS))
+            keys = band_keys(min_hashes(hashes, rows, BANDS * BAND_ROWS))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
                 "n_shingles": w.row_sums(first, rows), "set_key": _set_keys(hashes, rows, first),
-                "bands": w.lists(keys.T.ravel().view(np.int64), some * BANDS)})
+                "bands": w.lists(keys.ravel(), some * BANDS)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(describe, f"doc_id {kind}, row_key long, n_shingles long, set_key binary, bands array<long>")
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per row with a ``set_key``: the distinct shingles and the odd sketch of its text."""
+    """Per row with a ``set_key``: the distinct shingles, the odd sketch and the packed band keys of its text."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches, "text"):
             hashes, rows, first = shingles(w.Texts(batch.column("text")), size)
-            sketches = odd_sketches(min_hashes(hashes, rows, SAMPLES))
+            values = min_hashes(hashes, rows, SAMPLES)
             yield pa.RecordBatch.from_pydict({
                 "set_key": batch.column("set_key"),
                 "shingles": w.lists(hashes[first].view(np.int64), w.row_sums(first, rows)),
-                "sketch": pa.array([x.tobytes() for x in sketches], pa.binary())})
+                **{k: pa.array([x.tobytes() for x in v], pa.binary()) for k, v in
+                   (("sketch", odd_sketches(values)), ("buckets", band_keys(values)))}})
 
-    return docs.mapInArrow(expand, "set_key binary, shingles array<long>, sketch binary")
+    return docs.mapInArrow(expand, "set_key binary, shingles array<long>, sketch binary, buckets binary")
 
 
 def _ones(a: str, b: str) -> Column:
@@ -146,8 +152,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def pairs_between(members: DataFrame, n_members: int) -> DataFrame:
     """Pairs of one bucket, of different components, whose sketches suggest that they may be linked.
 
-    ``members`` has band, set_key, component, sketch and the size of the bucket.
-    Large buckets are compared block by block, small ones many to a task.
+    ``members`` has band, set_key, component, sketch, all its buckets and the size n
+    of this one. Large buckets are compared block by block, small ones many to a
+    task. Of the buckets that two members share, only the first gives the pair.
     """
     limit = most_ones(LEAST_ESTIMATE)
     groups = max(1, n_members // 20_000)
@@ -158,19 +165,21 @@ def pairs_between(members: DataFrame, n_members: int) -> DataFrame:
               .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
               .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(groups)))
                           .otherwise(F.xxhash64("band", "low", "high")))
-              .select("task", "band", "low", "high", "mine", "set_key", "component", "sketch"))
+              .select("task", "band", "low", "high", "mine", "set_key", "component", "sketch", "buckets"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
-        for (_, low, high), bucket in rows.groupby(["band", "low", "high"], sort=False):
+        for (band, low, high), bucket in rows.groupby(["band", "low", "high"], sort=False):
             if len(bucket) < 2 or bucket["component"].nunique() < 2:
                 continue
             sketch = np.frombuffer(b"".join(bucket["sketch"]), np.uint64).reshape(len(bucket), -1)
+            buckets = np.frombuffer(b"".join(bucket["buckets"]), np.int64).reshape(len(bucket), -1)
             component = pd.factorize(bucket["component"])[0]
             keys, block = bucket["set_key"].to_numpy(), bucket["mine"].to_numpy()
             for i in np.flatnonzero(block == low):
                 later = np.flatnonzero((component != component[i]) & ((block == high) & (low != high) | (np.arange(len(keys)) > i) & (low == high)))
                 near = later[np.bitwise_count(sketch[later] ^ sketch[i]).sum(axis=1, dtype=np.int32) <= limit]
+                near = near[buckets[i][(buckets[near] == buckets[i]).argmax(axis=1)] == band]
                 a += [keys[i]] * len(near)
                 b += list(keys[near])
         return pd.DataFrame({"a": a, "b": b}, columns=["a", "b"]).drop_duplicates()
@@ -211,6 +220,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     needed = rows.join(needed, "row_key").dropDuplicates(["set_key"]).select("set_key", "text")
     sets = scratch.store(full_sets(needed, size))
     sketches = sets.select("set_key", "sketch")
+    buckets = sets.select("set_key", "sketch", "buckets")
 
     hubs = members.join(weight, "set_key").groupBy("band").agg(F.max(F.struct("weight", "set_key")).alias("hub"))
     pairs = (members.join(hubs, "band").select(F.col("set_key").alias("a"), F.col("hub.set_key").alias("b"))
@@ -224,7 +234,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = scratch.store(members.join(component, "set_key", "left")
                             .withColumn("component", F.coalesce("component", "set_key")))
     mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    open_members = scratch.store(members.join(mixed, "band", "left_semi").join(sketches, "set_key"))
+    open_members = scratch.store(members.join(mixed, "band", "left_semi").join(buckets, "set_key"))
     more = scratch.store(confirm(pairs_between(open_members, open_members.count()), sets, percent))
 
     component = scratch.store(connected_components(links.union(more))).withColumnRenamed("node", "set_key")
