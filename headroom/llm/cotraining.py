@@ -132,10 +132,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from, label: str = "
     share of good labels, 0.5 if there are none. An empty table gives an empty result.
     """
     marks = labels.groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("y"))
-    sample = docs.where(learn_from).join(marks, F.col(doc_id) == F.col("_id"), "left").withColumn("_order", F.xxhash64(doc_id))
+    ids = docs.where(learn_from).select(F.col(doc_id).alias("_own")).where("_own is not null").distinct()
+    ids = ids.join(marks, F.col("_own") == F.col("_id"), "left").select("_own", "y")
     sides = []
     for known in (F.col("y").isin(0, 1), F.col("y").isNull()):
-        few = sample.where(known).orderBy("_order").limit(max_sample)
+        few = docs.join(F.broadcast(ids.where(known).orderBy(F.xxhash64("_own")).limit(max_sample)), F.col(doc_id) == F.col("_own"))
         table = describe(few, doc_id, text, source, lang, "y").toArrow()
         sides.append(([_matrix(table.column(k)) for k in ("content", "known")], table.column("y").to_numpy()))
     (views, y), (pool, _) = sides

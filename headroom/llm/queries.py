@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learnt from the labelled documents that are not held out."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit(docs.where(~held_out()).join(labels, "doc_id"))
+    model = fit(docs, labels.where(~held_out()))
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -121,18 +121,20 @@ def logistic(x: np.ndarray, y: np.ndarray, importance: np.ndarray, penalty: floa
     return weights
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_per_class: int = 3000) -> Model:
-    """Fit on at most ``max_per_class`` documents of each label, chosen by a hash of their text."""
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("y"))
-    sizes = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
-    if len(sizes) < 2:  # nothing to tell apart
-        model = Model()
-        model.weights[-1] = 4.0 if sizes.get(1) else -4.0
-        return model
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+        max_per_class: int = 3000) -> Model:
+    """Fit on the texts of at most ``max_per_class`` labels of each kind, chosen by a hash of their id."""
+    marks = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("y"))
+    sizes = {r["y"]: r["count"] for r in marks.groupBy("y").count().collect()}
     sides = []
     for y in (1, 0):
-        sample = rows.where(F.col("y") == y).orderBy(F.xxhash64("text")).limit(max_per_class)
-        sides.append([distinct_words(r["text"]) for r in sample.toLocalIterator()])
+        sample = marks.where(F.col("y") == y).orderBy(F.xxhash64("_id")).limit(max_per_class)
+        found = docs.join(F.broadcast(sample), F.col(doc_id) == F.col("_id")).where(F.col(text).isNotNull())
+        sides.append([distinct_words(r[0]) for r in found.select(text).toLocalIterator()])
+    if not all(sides):  # nothing to tell apart
+        model = Model()
+        model.weights[-1] = 4.0 if sides[0] else -4.0
+        return model
     toxic, ordinary = sides
     strong = typical_grams(toxic, ordinary)
     common = Counter(x for doc in ordinary for x in doc if not grams(x) & strong)
