@@ -89,16 +89,21 @@ def right_closed_bucket(value, buckets) -> tuple[Column, Column]:
     return label, ordinal
 
 
+def strip_space(c) -> Column:
+    """Text without white space of any kind, tabs and line breaks included, at its ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_date_text(c, formats=("dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd")) -> Column:
     """First format that parses the trimmed text as a real date, else null."""
-    s = F.trim(col(c))
+    s = strip_space(c)
     attempts = [F.try_to_date(s, f) for f in formats]
     return F.coalesce(*attempts)
 
 
 def clean_id(c) -> Column:
     """A hand-typed id with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip_space(c))
 
 
 def json_text(c) -> Column:

@@ -8,6 +8,10 @@ asks for a stored result, and returns a DataFrame. Stored results live under
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.params import DEFAULT_PARAMS, Params
@@ -28,9 +32,18 @@ def _build(spark: SparkSession, data_dir: str, names, params: Params = DEFAULT_P
     return CreditBuild(load_tables(spark, data_dir, names), params)
 
 
-def layout(spark: SparkSession, mode: str = "training") -> DatasetLayout:
-    """Raw and processed folders of a mode under the output root."""
-    return DatasetLayout(output_root(spark), mode)
+def layout(spark: SparkSession, data_dir: str, mode: str = "training") -> DatasetLayout:
+    """Raw and processed folders of one run under the output root.
+
+    Every run has a folder of its own, below one for its input folder, so what a
+    job returned stays readable whatever runs later.
+    """
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return DatasetLayout(f"{output_root(spark)}/{_input_tag(data_dir)}/{run}", mode)
+
+
+def _input_tag(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 # --- limit history -------------------------------------------------------------------
@@ -43,7 +56,7 @@ def stitched_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of limit revisions with three amounts, stored as Parquet."""
     b = _build(spark, data_dir, LIMIT_TABLES)
-    return write_parquet(b.timeline, layout(spark).raw("limit_timeline"))
+    return write_parquet(b.timeline, layout(spark, data_dir).raw("limit_timeline"))
 
 
 def effective_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +185,7 @@ def trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default snapshot, stored by overwriting the snapshot table in full."""
     b = _build(spark, data_dir, SNAPSHOT_TABLES)
-    return write_parquet(b.snapshot, layout(spark).table("default_snapshot"))
+    return write_parquet(b.snapshot, layout(spark, data_dir).table("default_snapshot"))
 
 
 def trigger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +224,7 @@ def distinct_customers_in_arrears_approx(spark: SparkSession, data_dir: str) ->
 def ingest_plan_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the plan tracker, store parsed rows and quarantine the rest."""
     b = _build(spark, data_dir, ("repayment_plans",))
-    lay = layout(spark)
+    lay = layout(spark, data_dir)
     stored, report = tracker.ingest_plan_tracker(
         b.tracker_parsed, lay.raw("plan_tracker"), lay.raw("plan_tracker_quarantine")
     )
@@ -263,7 +276,7 @@ def ccf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, data_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """The training set, built and stored under the raw layer; returns the stored rows."""
     b = _build(spark, data_dir, TRAINING_TABLES, params)
-    return write_parquet(b.training, layout(spark).raw("ccf_training_set"))
+    return write_parquet(b.training, layout(spark, data_dir).raw("ccf_training_set"))
 
 
 def ccf_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +284,11 @@ def ccf_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(spark, data_dir)
 
 
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set for a report, built once and not stored as a result."""
+    return _build(spark, data_dir, TRAINING_TABLES).training.checkpoint()
+
+
 def training_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaulted customers remaining after each step towards the training set."""
     b = _build(spark, data_dir, TRAINING_TABLES)
@@ -288,67 +306,67 @@ def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training observations per horizon bucket (reference date to default)."""
-    return diag.horizon_profile(training_set(spark, data_dir))
+    return diag.horizon_profile(_training_rows(spark, data_dir))
 
 
 def ccf_by_horizon_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conversion factor per horizon bucket and product."""
-    return diag.ccf_by_horizon_bucket(training_set(spark, data_dir))
+    return diag.ccf_by_horizon_bucket(_training_rows(spark, data_dir))
 
 
 def ccf_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histogram of the conversion factor, capped at 2."""
-    return diag.ccf_histogram(training_set(spark, data_dir))
+    return diag.ccf_histogram(_training_rows(spark, data_dir))
 
 
 def ccf_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the capped conversion factor on a 200-point grid."""
-    return diag.ccf_density(training_set(spark, data_dir))
+    return diag.ccf_density(_training_rows(spark, data_dir))
 
 
 def ccf_maximum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest conversion factor and the training set's row count."""
-    return diag.ccf_maximum(training_set(spark, data_dir))
+    return diag.ccf_maximum(_training_rows(spark, data_dir))
 
 
 def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows breaking each data-quality rule."""
-    return diag.quality_rule_counts(training_set(spark, data_dir))
+    return diag.quality_rule_counts(_training_rows(spark, data_dir))
 
 
 def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows breaking each data-quality rule."""
-    return diag.quality_rule_violations(training_set(spark, data_dir))
+    return diag.quality_rule_violations(_training_rows(spark, data_dir))
 
 
-def product_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows of one product (default RP_0)."""
-    return diag.product_slice(training_set(spark, data_dir))
+def product_slice(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Training rows of one product (default RP_0); options as in :func:`diagnostics.product_slice`."""
+    return diag.product_slice(_training_rows(spark, data_dir), **options)
 
 
 def training_set_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last five training rows in customer order."""
-    return diag.training_set_preview(training_set(spark, data_dir))
+    return diag.training_set_preview(_training_rows(spark, data_dir))
 
 
 def stringified_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set with every value as text, nulls kept."""
-    return diag.stringified_export(training_set(spark, data_dir))
+    return diag.stringified_export(_training_rows(spark, data_dir))
 
 
 def exposure_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limits, balances, exposures and mean factor by product and default reason."""
-    return diag.exposure_by_reason(training_set(spark, data_dir))
+    return diag.exposure_by_reason(_training_rows(spark, data_dir))
 
 
 def ccf_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conversion factor and totals per customer segment and product."""
-    return diag.ccf_by_segment(training_set(spark, data_dir), load_tables(spark, data_dir)["users"])
+    return diag.ccf_by_segment(_training_rows(spark, data_dir), load_tables(spark, data_dir)["users"])
 
 
 def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate conversion-factor quantiles per product and overall."""
-    return diag.ccf_quantiles(training_set(spark, data_dir))
+    return diag.ccf_quantiles(_training_rows(spark, data_dir))
 
 
 # --- utilisation ------------------------------------------------------------------------------
@@ -356,7 +374,7 @@ def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily snapshot with the limit in force and the share drawn."""
     b = _build(spark, data_dir, LIMIT_TABLES + ("daily_balances",))
-    return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.lookup_intervals, b.params.broadcast_max_rows)
+    return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.lookup_intervals)
 
 
 def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,10 +386,7 @@ def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
     """Folder of one stream's output, state and checkpoint, keyed by its input folder."""
-    import hashlib
-
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{name}/{tag}"
+    return f"{output_root(spark)}/streams/{name}/{_input_tag(data_dir)}"
 
 
 def dunning_log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +397,7 @@ def dunning_log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "dunning_log_dedup", data_dir)
     events = table_stream(spark, data_dir, "dunning_log", tables["dunning_log"].schema)
     dedupe_event_stream(events, f"{root}/output", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(tables["dunning_log"].schema).parquet(f"{root}/output")
+    return spark.read.parquet(f"{root}/output").select(*tables["dunning_log"].columns)
 
 
 def default_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,12 +428,13 @@ def limit_timeline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- collection, named queries and the model ---------------------------------------------------
 
-def collect_and_store(spark: SparkSession, data_dir: str, merge_on: str = "user_id", how: str = "inner") -> DataFrame:
+def collect_and_store(spark: SparkSession, data_dir: str, merge_on: str = "user_id", how: str = "inner",
+                      sql_dir: str | None = None) -> DataFrame:
     """Run every training query, store each under raw, merge on the customer and store the merge."""
     from headroom.plans.collect import collect_and_store as collect
 
     b = _build(spark, data_dir, TRAINING_TABLES)
-    return collect(b, layout(spark, "training"), merge_on=merge_on, how=how)
+    return collect(b, layout(spark, data_dir), merge_on=merge_on, how=how, sql_dir=sql_dir)
 
 
 def run_training_query(
@@ -435,7 +451,7 @@ def ccf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the conversion-factor model, store it and its training error, return the fitted values."""
     from headroom.plans.model import fit_ccf_model
 
-    lay = layout(spark)
+    lay = layout(spark, data_dir)
     result = fit_ccf_model(training_set(spark, data_dir), lay.processed("ccf_model"))
     metrics = spark.createDataFrame(
         [(result.training_mse, result.baseline_mse)], "training_mse double, baseline_mse double"

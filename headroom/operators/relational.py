@@ -78,22 +78,3 @@ def _merge_two(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
     out = [key_col(c) if c in keys else F.col(lname[c]) for c in left.columns]
     out += [F.col(rname[c]) for c in rcols]
     return joined.select(*out)
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str,
-    max_rows: int,
-) -> DataFrame:
-    """Join ``big`` with a lookup side, broadcasting it only when it is proven small.
-
-    The lookup side is counted first (it should be materialised, so this is
-    cheap). Up to ``max_rows`` rows it is broadcast and ``big`` is never
-    shuffled; above that the join falls back to a shuffle join and adaptive
-    execution handles skewed keys.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

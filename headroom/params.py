@@ -65,6 +65,9 @@ INTERNAL_TRIGGERS = tuple(t[0] for t in TRIGGERS if t[1] == "internal")
 EXTERNAL_TRIGGERS = tuple(t[0] for t in TRIGGERS if t[1] == "external")
 REASON_LABELS = {t[0]: t[2] for t in TRIGGERS}
 
+# Stands for accounts that match no customer in the daily balances.
+NO_CUSTOMER = "00000000-0000-0000-0000-000000000000"
+
 # Repayment-plan product codes; a facility without a plan is a plain overdraft.
 PLAN_FROM_TRACKER = "RP_0"
 PLAN_FROM_SYSTEM = "RP_1"
@@ -103,8 +106,6 @@ class Params:
     overrides: tuple = field(default_factory=tuple)
     # Customers left out of the training set.
     exclusions: tuple = field(default_factory=tuple)
-    # Largest number of rows a lookup side may have to be broadcast.
-    broadcast_max_rows: int = 500_000
     # Hash buckets of the incrementally maintained tables.
     upsert_buckets: int = 64
 

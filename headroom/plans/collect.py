@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from headroom.operators.relational import merge_all
@@ -57,10 +58,12 @@ def run_query(build: CreditBuild, name: str, mode: str = "training", sql_dir: st
     files = _sql_files(sql_dir, mode)
     if name in files:
         for table in REQUIRED_COLUMNS:
+            build.t.spark.catalog.dropTempView(table)  # of another folder
             try:
                 build.t[table].createOrReplaceTempView(table)
-            except Exception:  # a table that is absent is simply not offered to SQL
-                continue
+            except AnalysisException as missing:  # a table that is absent is simply not offered to SQL
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
         with open(files[name], encoding="utf-8") as handle:
             return build.t.spark.sql(handle.read())
     if name in QUERIES[mode]:

@@ -417,13 +417,12 @@ def reason_label(trigger: Column) -> Column:
 def collection_candidates(
     dunning_log: DataFrame, accounts: DataFrame, users: DataFrame, params: Params = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Dunning-stage and cancellation-notice signals from one scan of the collection log.
+    """Dunning-stage and cancellation-notice signals from the collection log.
 
     One expression names the trigger of each row (legacy status codes, current
     action codes, task steps with spaces as ``_``, the cancellation template
-    on or after ``notice_since``); task rows reach their customers through a
-    left join restricted to task rows, and notices must name a known
-    customer. Returns ``(user_id, trigger, event_date, check_date)``.
+    on or after ``notice_since``). Only task rows are joined to accounts and only
+    notices to customers, so rows without those keys meet in no task. Returns ``(user_id, trigger, event_date, check_date)``.
     """
     source, code = F.col("source"), F.col("code")
     action = F.when(source == "task", F.replace(code, F.lit(" "), F.lit("_"))).otherwise(code)
@@ -446,17 +445,14 @@ def collection_candidates(
     owners = accounts.filter(F.col("user_id").isNotNull()).select(
         F.col("encoded_key").alias("_account"), F.col("user_id").alias("_owner")
     ).distinct()
-    rows = rows.join(owners, (rows["_source"] == "task") & (rows["account_id"] == owners["_account"]), "left")
-    rows = rows.select(
-        F.when(F.col("_source") == "task", F.col("_owner")).otherwise(F.col("user_id")).alias("user_id"),
-        "trigger",
-        "event_date",
-    ).filter(F.col("user_id").isNotNull())
-    known = users.select(F.col("id").alias("_known"))
-    rows = rows.join(known, (rows["trigger"] == "infocard_date") & (rows["user_id"] == known["_known"]), "left")
-    return rows.filter((F.col("trigger") != "infocard_date") | F.col("_known").isNotNull()).select(
-        "user_id", "trigger", "event_date", F.col("event_date").alias("check_date")
-    )
+    tasks = (rows.filter(F.col("_source") == "task").join(owners, F.col("account_id") == F.col("_account"))
+             .select(F.col("_owner").alias("user_id"), "trigger", "event_date"))
+    known = users.select(F.col("id").alias("user_id"))
+    notices = rows.filter(F.col("_source") == "notice").join(known, "user_id", "left_semi")
+    others = rows.filter(F.col("_source").isin("legacy_status", "action") & F.col("user_id").isNotNull())
+    columns = ["user_id", "trigger", "event_date"]
+    return (tasks.unionByName(notices.select(*columns)).unionByName(others.select(*columns))
+            .withColumn("check_date", F.col("event_date")))
 
 
 def _candidates(df: DataFrame, trigger: str, date_col: str, check_col: str | None = None) -> DataFrame:

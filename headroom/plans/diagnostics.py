@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from headroom.functions.columns import elapsed_days, midnight, month_start, right_closed_bucket
 from headroom.functions.formatting import stringify
 from headroom.operators.distribution import approx_quantiles, bucket_counts, histogram, kernel_density
-from headroom.operators.relational import lookup_join
 from headroom.operators.temporal import asof_join
-from headroom.params import DPD_BUCKETS, HORIZON_BUCKETS, TRIGGERS, REASON_LABELS
+from headroom.params import DPD_BUCKETS, HORIZON_BUCKETS, NO_CUSTOMER, REASON_LABELS, TRIGGERS
 from headroom.plans.exposure import TRAINING_COLUMNS, selection_order
 
 QUALITY_RULES = (
@@ -269,18 +268,17 @@ def distinct_customers_in_arrears(spells: DataFrame, params) -> DataFrame:
 
 
 def daily_utilization(
-    daily_balances: DataFrame, users: DataFrame, eff_intervals: DataFrame, broadcast_max_rows: int = 500_000
+    daily_balances: DataFrame, users: DataFrame, eff_intervals: DataFrame
 ) -> DataFrame:
     """Each daily snapshot of a known customer with the limit in force and the share drawn.
 
-    Snapshots are restricted to known customers first (a broadcast filter when
-    the customer table is proven small), then deduplicated with a two-phase
+    Snapshots are restricted to known customers first, without the placeholder id
+    that holds a large part of the table, then deduplicated with a two-phase
     aggregate, then matched to the limit interval on ``(customer, year)``.
     """
-    known = users.select(F.col("id").alias("user_id"))
-    rows = lookup_join(
-        daily_balances.filter(F.col("timeframe") == "day"), known, ["user_id"], "left_semi", broadcast_max_rows
-    ).distinct()
+    known = users.filter(F.col("id") != NO_CUSTOMER).select(F.col("id").alias("user_id"))
+    snapshots = daily_balances.filter((F.col("timeframe") == "day") & (F.col("user_id") != NO_CUSTOMER))
+    rows = snapshots.join(known, "user_id", "left_semi").distinct()
     intervals = eff_intervals.select("user_id", "rev_timestamp", "lookup_end", F.col("limit").alias("_limit"))
     span = daily_balances.agg(F.min(F.year("end_time")), F.max(F.year("end_time"))).first()
     year_span = (span[0], span[1]) if span[0] is not None else (0, -1)

@@ -13,11 +13,13 @@ the daily table is filtered map-side without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.columns import conversion_factor, midnight, utilization
-from headroom.operators.relational import desc_nulls_first, first_per_key, lookup_join
+from headroom.functions.columns import conversion_factor, lit_ts, midnight, utilization
+from headroom.operators.relational import desc_nulls_first, first_per_key
 from headroom.operators.temporal import asof_join, expand_days
 from headroom.params import (
     DEFAULT_PARAMS,
@@ -176,12 +178,15 @@ def daily_rows_for(
 ) -> DataFrame:
     """Daily (``timeframe = 'day'``) snapshots restricted to the probed ``(user_id, day)`` keys.
 
-    ``keys`` should be distinct and materialised: it is counted to decide on a
-    broadcast, then used as the lookup side.
+    ``keys`` should be distinct and materialised: its first and last day bound
+    ``end_time``, so files and row groups of other days are skipped.
     """
-    daily = daily_balances.filter(F.col("timeframe") == "day").withColumn("day", F.to_date("end_time"))
-    return lookup_join(daily, keys.select("user_id", "day"), ["user_id", "day"], "left_semi",
-                       params.broadcast_max_rows)
+    first, last = keys.agg(F.min("day"), F.max("day")).first()
+    daily = daily_balances.filter(F.col("timeframe") == "day")
+    if first is not None:
+        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+        daily = daily.filter((F.col("end_time") >= lit_ts(dt.datetime.combine(first, dt.time()))) & (F.col("end_time") < lit_ts(end)))
+    return daily.withColumn("day", F.to_date("end_time")).join(keys.select("user_id", "day"), ["user_id", "day"], "left_semi")
 
 
 def position_at_reference(
@@ -226,9 +231,8 @@ def position_at_reference(
 
 def uses_daily_balance() -> F.Column:
     """Products whose exposure is the overdraft balance (plans created after default included)."""
-    return F.col("product").isin(PLAIN_OVERDRAFT, PLAN_FROM_TRACKER) | (
-        F.col("rp_creation_date") > midnight("default_date")
-    )
+    created_later = F.coalesce(F.col("rp_creation_date") > midnight("default_date"), F.lit(False))  # undated plans too
+    return F.col("product").isin(PLAIN_OVERDRAFT, PLAN_FROM_TRACKER) | created_later
 
 
 def exposure_at_default(positions: DataFrame, daily: DataFrame, plan_balances: DataFrame) -> DataFrame:

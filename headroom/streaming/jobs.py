@@ -8,8 +8,7 @@
   stored timeline instead of rebuilding it.
 
 All three checkpoint their progress in the given checkpoint folder and
-resume after a stop without losing or double-applying input: the
-deduplication keeps seen ids in the state store; the two upserts apply
+resume after a stop without losing or double-applying input: each applies
 idempotent updates per micro-batch (see :mod:`headroom.streaming.upsert`).
 """
 
@@ -45,7 +44,6 @@ TIMELINE_SCHEMA = T.StructType([
     T.StructField("user_amount_cents", T.LongType()),
     T.StructField("potential_amount_cents", T.LongType()),
 ])
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DUNNING_TRIGGERS = {
     "dunning_second_reminder_date": (LEGACY_SECOND_REMINDER, CURRENT_SECOND_REMINDER),
     "dunning_downgrade_date": (LEGACY_DOWNGRADE, CURRENT_DOWNGRADE),
@@ -80,28 +78,24 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 # --- deduplicated event log ------------------------------------------------------------
 
-def dedupe_event_stream(
-    events: DataFrame, output_path: str, checkpoint: str, late_by: str = "366 days", available_now: bool = True
-):
-    """Append each ``entry_id`` once to ``output_path``.
+def dedupe_event_stream(events: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
+    """Append each ``entry_id`` once to ``output_path``, however late it first arrives.
 
-    Seen ids are kept in the state store for ``late_by`` of arrival time
-    (``ingested_at``), which bounds state while covering repeats up to a year
-    late; a repeat older than that is behind the watermark and dropped,
-    which is right since its first delivery was emitted long before.
+    Every micro-batch leaves out the ids that earlier ones stored and goes to a
+    folder of its own (``_batch=<number>``), which a repeated attempt replaces.
     """
-    spark = events.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    columns = events.columns
-    deduped = (
-        events.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", late_by)
-        .dropDuplicatesWithinWatermark(["entry_id"])
-        .select(*columns)
-    )
-    query = _run(deduped.writeStream.format("parquet").outputMode("append").option("path", output_path),
-                 checkpoint, available_now)
-    return query
+    schema = events.schema
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["entry_id"])
+        if batch_id:
+            stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])).option("basePath", output_path).parquet(output_path)
+            seen = stored.filter(F.col("_batch") < batch_id).select("entry_id")
+            fresh = fresh.join(seen, "entry_id", "left_anti").select(*schema.fieldNames())
+        fresh.write.mode("overwrite").parquet(f"{output_path}/_batch={batch_id}")
+
+    return _run(events.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 # --- default snapshot ---------------------------------------------------------------------

@@ -1,32 +1,12 @@
-"""Helpers to compare a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Rows in a comparable form: order does not count, numbers are rounded."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-import os
 from collections import Counter
 
-import duckdb
-
-TABLES = (
-    "users", "limit_revisions", "legacy_limits", "accounts", "dunning_log", "insolvency_parties", "arrears_spells",
-    "ledger_txns", "loan_balance_history", "bureau_responses", "repayment_plans", "daily_balances",
-)
-
-
-def duckdb_rows(data_dir: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
-
-
 def _norm(v, digits=7):
     if v is None:
         return None
@@ -50,14 +30,3 @@ def _norm(v, digits=7):
 
 def normalise(rows, digits=7):
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def diff(spark_df, data_dir: str, sql: str, digits=7):
-    """Return (spark_only, duck_only) multisets after aligning columns by name."""
-    cols = spark_df.columns
-    s_rows = [tuple(r[c] for c in cols) for r in spark_df.collect()]
-    d_cols, d_raw = duckdb_rows(data_dir, sql)
-    index = {c.lower(): i for i, c in enumerate(d_cols)}
-    d_rows = [tuple(r[index[c.lower()]] for c in cols) for r in d_raw]
-    a, b = normalise(s_rows, digits), normalise(d_rows, digits)
-    return a - b, b - a

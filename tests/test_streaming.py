@@ -76,3 +76,16 @@ def test_timeline_upsert_equals_batch_timeline(spark, data_root, scratch_dir):
     expected = CreditBuild(t).timeline
     cols = lim.TIMELINE_COLUMNS
     assert rows_of(maintainer.timeline.read(spark), cols) == rows_of(expected, cols)
+
+
+def test_dedupe_stream_keeps_first_deliveries_that_arrive_years_late(spark, data_root, scratch_dir):
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "dunning_log.parquet")).sort_by("ingested_at")
+    arrivals, half = os.path.join(scratch_dir, "arrivals"), table.num_rows // 2
+    os.makedirs(arrivals)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    for i, part in enumerate((table.slice(half), table.slice(0, half), table)):  # newer half, older half, all again
+        pq.write_table(part, os.path.join(arrivals, f"part-{i}.parquet"))
+        schema = spark.read.parquet(arrivals).schema
+        dedupe_event_stream(stream_of(spark, arrivals, schema), out, ck).awaitTermination()
+    ids = [r[0] for r in spark.read.parquet(out).select("entry_id").collect()]
+    assert sorted(ids) == sorted(set(table.column("entry_id").to_pylist()))
