@@ -27,8 +27,9 @@ IS_MARK = np.zeros(256, bool)
 IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "|"]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
-MEMO_PIECES = 1_000_000
-SLICE_BYTES = 1 << 23  # larger slices repeat more of their pieces
+MEMO_PIECES = 500_000
+ENCODED_AT_ONCE = 10_000
+SLICE_BYTES = 1 << 22  # larger slices repeat more of their pieces
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -67,13 +68,16 @@ class Encoder:
             return self._places(pieces)
         if len(new):
             missing = [pieces[i] for i in new]
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            ids, lengths = [], []
+            for at in range(0, len(missing), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+                texts = [p.decode() for p in missing[at: at + ENCODED_AT_ONCE]]
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                lengths += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             places[new] = np.arange(len(self.places), len(self.places) + len(new))
             self.places.update(zip(missing, places[new].tolist()))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, *ids])
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
