@@ -27,7 +27,7 @@ IS_MARK = np.zeros(256, bool)
 IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "|"]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
-MEMO_PIECES = 500_000
+MEMO_PIECES = 800_000
 ENCODED_AT_ONCE = 10_000
 SLICE_BYTES = 1 << 22  # larger slices repeat more of their pieces
 
