@@ -39,22 +39,14 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def cover_levels(rows: np.ndarray) -> list[np.ndarray]:
     """For each radius of ``LEVELS`` the centre of every row; centres of a level are centres of the next."""
-    levels, centres = [], []
+    levels, best, near = [], np.full(len(rows), np.inf), np.zeros(len(rows), np.int32)
     for radius in LEVELS:
-        best, near = np.full(len(rows), np.inf), np.zeros(len(rows), np.int32)
-
-        def add(k: int) -> None:
-            d = np.sqrt(np.maximum(0, 2 - 2 * (rows @ rows[k])))
-            d[k] = 0
+        while best[far := int(best.argmax())] > radius:
+            d = np.sqrt(np.maximum(0, 2 - 2 * (rows @ rows[far])))
+            d[far] = 0
             closer = d < best
-            best[closer], near[closer] = d[closer], k
-
-        for k in centres:
-            add(k)
-        while (best > radius).any():
-            centres.append(int(best.argmax()) if np.isfinite(best).all() else int(np.flatnonzero(~np.isfinite(best))[0]))
-            add(centres[-1])
-        levels.append(near)
+            best[closer], near[closer] = d[closer], far
+        levels.append(near.copy())
     return levels
 
 
@@ -71,7 +63,9 @@ def linked(a: np.ndarray, b: np.ndarray, trees: tuple[np.ndarray, np.ndarray], l
             np.maximum.at(radius, of, np.sqrt(np.einsum("ij,ij->i", gap, gap)))
             sides.append((rows[centres], of, radius))
         (ca, oa, ra), (cb, ob, rb) = sides
-        meet = distances(ca, cb) <= ra[:, None] + rb + reach
+        # Single precision is enough to leave out whole nodes, with slack for its rounding.
+        apart = (ra[:, None] + (rb + reach)).astype(np.float32)
+        meet = ca.astype(np.float32) @ cb.astype(np.float32).T >= 1 - apart * apart / 2 - np.float32(1e-4)
         left, right = left[meet.any(axis=1)[oa]], right[meet.any(axis=0)[ob]]
         if not len(left) or not len(right):
             break
