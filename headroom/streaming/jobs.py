@@ -9,7 +9,7 @@
 
 All three checkpoint their progress in the given checkpoint folder and
 resume after a stop without losing or double-applying input: each applies
-idempotent updates per micro-batch (see :mod:`headroom.streaming.upsert`).
+idempotent updates per micro-batch (see :mod:`headroom.streaming.versions`).
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from headroom.params import (
 from headroom.plans import defaults as d
 from headroom.plans import limits as lim
 from headroom.plans.build import CreditBuild
-from headroom.streaming.upsert import BucketedTable
+from headroom.streaming.versions import VersionedTable
 
 TIMELINE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -104,19 +104,15 @@ class SnapshotMaintainer:
     """Upserts the default snapshot from micro-batches of the collection log.
 
     State: the earliest eligible date per customer and collection trigger,
-    and the snapshot itself, both bucketed by customer. Trigger dates from
+    and the snapshot itself. Trigger dates from
     the static sources are computed once when the stream starts.
     """
 
     def __init__(self, build: CreditBuild, state_root: str, params: Params = DEFAULT_PARAMS):
         self.b = build
         self.params = params
-        self.state = BucketedTable(
-            f"{state_root}/collection_triggers", "user_id", params.upsert_buckets, TRIGGER_SCHEMA
-        )
-        self.snapshot = BucketedTable(
-            f"{state_root}/default_snapshot", "user_id", params.upsert_buckets, SNAPSHOT_SCHEMA
-        )
+        self.state = VersionedTable(f"{state_root}/collection_triggers", "user_id", TRIGGER_SCHEMA, params.compact_every)
+        self.snapshot = VersionedTable(f"{state_root}/default_snapshot", "user_id", SNAPSHOT_SCHEMA, params.compact_every)
         self.openings = build.openings.checkpoint()
         self.owners = (
             build.t["accounts"].filter(F.col("user_id").isNotNull())
@@ -174,17 +170,17 @@ class SnapshotMaintainer:
         if changed.isEmpty():
             return
         merged = (
-            self.state.rows_for(spark, changed)
+            self.state.read(spark, changed)
             .unionByName(fresh)
             .groupBy("user_id", "trigger")
             .agg(F.min("event_date").alias("event_date"))
         )
-        self.state.replace_keys(spark, changed, merged)
+        self.state.replace_keys(changed, merged)
         events = (
-            self.state.rows_for(spark, changed)
+            self.state.read(spark, changed)
             .unionByName(self.static_events.join(changed, "user_id", "left_semi"))
         )
-        self.snapshot.replace_keys(spark, changed, d.default_snapshot(events))
+        self.snapshot.replace_keys(changed, d.default_snapshot(events))
 
 
 def maintain_default_snapshot(
@@ -209,10 +205,8 @@ class TimelineMaintainer:
         self.params = params
         self.legacy = legacy_limits
         self.users = users
-        self.revisions = BucketedTable(f"{state_root}/current_revisions", "user_id", params.upsert_buckets,
-                                       revision_schema)
-        self.timeline = BucketedTable(f"{state_root}/limit_timeline", "user_id", params.upsert_buckets,
-                                      TIMELINE_SCHEMA)
+        self.revisions = VersionedTable(f"{state_root}/current_revisions", "user_id", revision_schema, params.compact_every)
+        self.timeline = VersionedTable(f"{state_root}/limit_timeline", "user_id", TIMELINE_SCHEMA, params.compact_every)
 
     def initialise(self, spark: SparkSession) -> None:
         if self.revisions.exists(spark) and self.timeline.exists(spark):
@@ -227,16 +221,16 @@ class TimelineMaintainer:
         if changed.isEmpty():
             return
         revisions = (
-            self.revisions.rows_for(spark, changed)
+            self.revisions.read(spark, changed)
             .unionByName(fresh)
             .dropDuplicates(["revision_id"])
         )
-        self.revisions.replace_keys(spark, changed, revisions)
-        current = self.revisions.rows_for(spark, changed)
+        self.revisions.replace_keys(changed, revisions)
+        current = self.revisions.read(spark, changed)
         owners = self.users.join(changed.select(F.col("user_id").alias("id")), "id", "left_semi")
         stitched = lim.stitch_histories(current, self.legacy, owners)
         rows = lim.limit_timeline(lim.build_intervals(stitched, self.params), self.params)
-        self.timeline.replace_keys(spark, changed, rows)
+        self.timeline.replace_keys(changed, rows)
 
 
 def maintain_limit_timeline(

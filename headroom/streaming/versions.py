@@ -1,0 +1,93 @@
+"""Keyed upserts into Parquet tables that only ever gain folders.
+
+Each upsert writes the rows of the changed keys to a new folder; a key's rows
+are those of the newest folder that names it. A folder counts from the moment
+its success marker exists, which Spark writes last. A job stopped half-way
+therefore leaves the table as it was, and no stored file is ever replaced.
+Now and then the current rows are written as a whole, and reads start there.
+
+The jobs that use it apply idempotent updates (minimum dates, sets of
+revisions), so a micro-batch that is run again leaves the same table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "_version"
+PRESENT = "_present"
+WHOLE, CHANGES = "whole", "changes"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A Parquet table whose rows are replaced key by key. Rows without a key are not stored."""
+
+    path: str
+    key: str
+    schema: T.StructType
+    compact_every: int = 20
+
+    def _folders(self, spark: SparkSession) -> list[tuple[int, str, bool]]:
+        """Number, kind and completeness of each version, newest first."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = sorted((s.getPath().getName() for s in fs.listStatus(root)), reverse=True)
+        found = []
+        for name in names:
+            number, kind = name.split("-")
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS"))
+            found.append((int(number), kind, complete))
+            if complete and kind == WHOLE:
+                break  # nothing older is read
+        return found
+
+    def _current(self, spark: SparkSession) -> list[str]:
+        """Folders that make up the table: the newest whole one and the changes since."""
+        return [self._folder(number, kind) for number, kind, complete in self._folders(spark) if complete]
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.path}/{number:012d}-{kind}"
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        """Write the next version; ``rows`` has the table's columns and the presence mark."""
+        newest = self._folders(rows.sparkSession)[:1]
+        number = newest[0][0] + 1 if newest else 0
+        rows.withColumn(VERSION, F.lit(number).cast("long")).write.parquet(self._folder(number, kind))
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._current(spark))
+
+    def create(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content."""
+        rows = df.select(*self.schema.fieldNames()).filter(F.col(self.key).isNotNull())
+        self._write(rows.withColumn(PRESENT, F.lit(True)), WHOLE)
+
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """Current rows, of the given keys only if there are any given."""
+        folders = self._current(spark)
+        stored = T.StructType([*self.schema.fields, T.StructField(PRESENT, T.BooleanType()),
+                               T.StructField(VERSION, T.LongType())])
+        rows = spark.read.schema(stored).parquet(*folders)
+        if keys is not None:
+            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        if len(folders) > 1:
+            newest = rows.groupBy(self.key).agg(F.max(VERSION).alias(VERSION))
+            rows = rows.join(newest, [self.key, VERSION])
+        return rows.filter(PRESENT).select(*self.schema.fieldNames())
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace all rows of ``keys`` with those of ``rows``; a key without new rows is removed."""
+        spark = keys.sparkSession
+        wanted = keys.select(self.key).filter(F.col(self.key).isNotNull()).distinct()
+        fresh = rows.select(*self.schema.fieldNames()).withColumn(PRESENT, F.lit(True))
+        self._write(wanted.join(fresh, self.key, "left").fillna(False, [PRESENT]), CHANGES)
+        if len(self._current(spark)) > self.compact_every:
+            self.create(self.read(spark))
