@@ -18,18 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headroom.params import (
-    CANCELLATION_TEMPLATE,
-    CURRENT_CLOSURE,
-    CURRENT_DOWNGRADE,
-    CURRENT_SECOND_REMINDER,
-    DEFAULT_PARAMS,
-    LEGACY_CLOSURE,
-    LEGACY_DOWNGRADE,
-    LEGACY_SECOND_REMINDER,
-    TRIGGERS,
-    Params,
-)
+from headroom.params import DEFAULT_PARAMS, TRIGGERS, Params
 from headroom.plans import defaults as d
 from headroom.plans import limits as lim
 from headroom.plans.build import CreditBuild
@@ -44,11 +33,6 @@ TIMELINE_SCHEMA = T.StructType([
     T.StructField("user_amount_cents", T.LongType()),
     T.StructField("potential_amount_cents", T.LongType()),
 ])
-DUNNING_TRIGGERS = {
-    "dunning_second_reminder_date": (LEGACY_SECOND_REMINDER, CURRENT_SECOND_REMINDER),
-    "dunning_downgrade_date": (LEGACY_DOWNGRADE, CURRENT_DOWNGRADE),
-    "dunning_closure_date": (LEGACY_CLOSURE, CURRENT_CLOSURE),
-}
 TRIGGER_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("trigger", T.StringType()),
@@ -114,11 +98,6 @@ class SnapshotMaintainer:
         self.state = VersionedTable(f"{state_root}/collection_triggers", "user_id", TRIGGER_SCHEMA, params.compact_every)
         self.snapshot = VersionedTable(f"{state_root}/default_snapshot", "user_id", SNAPSHOT_SCHEMA, params.compact_every)
         self.openings = build.openings.checkpoint()
-        self.owners = (
-            build.t["accounts"].filter(F.col("user_id").isNotNull())
-            .select(F.col("encoded_key").alias("account_id"), "user_id").distinct().checkpoint()
-        )
-        self.known = build.t["users"].select(F.col("id").alias("user_id")).checkpoint()
         static = {k: v for k, v in build.per_trigger().items() if k in (
             "write_off_date", "dpd_90_date", "insolvency_date", "schufa_insolvency_date", "crif_insolvency_date")}
         self.static_events = d.trigger_events(static).select("user_id", "trigger", "event_date").checkpoint()
@@ -131,36 +110,10 @@ class SnapshotMaintainer:
 
     def collection_events(self, batch: DataFrame) -> DataFrame:
         """Eligible collection trigger dates (earliest per customer and trigger) in a batch."""
-        entries = batch.dropDuplicates(["entry_id"])
-        legacy = entries.filter(F.col("source") == "legacy_status").select(
-            "user_id", F.col("code").alias("action"), "created_at"
-        )
-        actions = entries.filter(F.col("source") == "action").select(
-            "user_id", F.col("code").alias("action"), "created_at"
-        )
-        tasks = (
-            entries.filter(F.col("source") == "task")
-            .select("account_id", "code", "created_at")
-            .join(self.owners, "account_id")
-            .select("user_id", F.replace(F.col("code"), F.lit(" "), F.lit("_")).alias("action"), "created_at")
+        candidates = d.collection_candidates(
+            batch.dropDuplicates(["entry_id"]), self.b.t["accounts"], self.b.t["users"], self.params
         )
-        rows = []
-        for trigger, (legacy_codes, current_codes) in DUNNING_TRIGGERS.items():
-            rows.append(legacy.filter(F.col("action").isin(*legacy_codes)).select(
-                "user_id", F.lit(trigger).alias("trigger"), F.to_date("created_at").alias("event_date")))
-            rows.append(actions.unionByName(tasks).filter(F.col("action").isin(*current_codes)).select(
-                "user_id", F.lit(trigger).alias("trigger"), F.to_date("created_at").alias("event_date")))
-        notices = entries.filter(
-            (F.col("source") == "notice")
-            & (F.col("code") == CANCELLATION_TEMPLATE)
-            & (F.to_date("created_at") >= F.lit(self.params.notice_since))
-        ).join(self.known, "user_id", "left_semi")
-        rows.append(notices.select("user_id", F.lit("infocard_date").alias("trigger"),
-                                   F.to_date("created_at").alias("event_date")))
-        union = rows[0]
-        for r in rows[1:]:
-            union = union.unionByName(r)
-        eligible = d.gate_eligible(union, self.openings, "event_date", self.params)
+        eligible = d.gate_eligible(candidates, self.openings, "event_date", self.params)
         return eligible.groupBy("user_id", "trigger").agg(F.min("event_date").alias("event_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
