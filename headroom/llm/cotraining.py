@@ -17,11 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm import words as w
-from headroom.llm.perplexity import CLASS, CLASSES, surface_stats
+from headroom.llm.perplexity import surface_stats
 from headroom.llm.toxicity import logistic
 
 HASHED = 24  # columns for the values of source and language
 
+# Classes: white space 0, letters 1-26, capitals 27, digits 28, punctuation 29, symbols 30, bytes beyond ASCII 31.
+CLASSES = 32
+CLASS = np.full(256, 30, np.int32)
+CLASS[w.IS_SPACE] = 0
+CLASS[ord("a"):ord("z") + 1] = np.arange(1, 27)
+CLASS[ord("A"):ord("Z") + 1] = 27
+CLASS[ord("0"):ord("9") + 1] = 28
+CLASS[[ord(c) for c in ".,;:'\"?-()"]] = 29
+CLASS[128:] = 31
+
 
 def content_view(texts: w.Texts) -> np.ndarray:
     """Shares of character classes, of classes that end words, and of repeated words and lines."""

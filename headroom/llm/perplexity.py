@@ -1,39 +1,32 @@
 """Quality rules: surface statistics and an n-gram perplexity band per language.
 
-A modified Kneser-Ney model over character classes is counted on all documents
-of a language. Documents whose perplexity falls outside the language's band are
+A modified Kneser-Ney model over characters is counted on all documents of a
+language. Documents whose perplexity falls outside the language's band are
 rejected: repeated filler scores far too low, symbol junk and broken text far
 too high.
 
-Characters fold into 32 classes, so a model of order four has at most 32**4
-entries whatever the size of the corpus; that bounds what is estimated in one
-task and what is sent to the executors.
+The model is a table of n-grams that grows with the corpus. No task holds all of
+it: documents are scored in groups, each joined with the n-grams it contains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm import words as w
 from headroom.llm.storage import Scratch
 
-ORDER, CLASSES, BITS = 4, 32, 5
+ORDER, BITS = 4, 16  # an n-gram fills 64 bits
 SHARED = ""  # model of documents in rare or unnamed languages
 
-# Classes: white space 0, letters 1-26, capitals 27, digits 28, punctuation 29, symbols 30, bytes beyond ASCII 31.
-CLASS = np.full(256, 30, np.int32)
-CLASS[w.IS_SPACE] = 0
-CLASS[ord("a"):ord("z") + 1] = np.arange(1, 27)
-CLASS[ord("A"):ord("Z") + 1] = 27
-CLASS[ord("0"):ord("9") + 1] = 28
-CLASS[[ord(c) for c in ".,;:'\"?-()"]] = 29
-CLASS[128:] = 31
+HELD_GRAMS = 2_000_000  # a task passes its counts on at about this many
+GROUP_BYTES = 8_000_000  # text scored together
 
 IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
@@ -73,147 +66,159 @@ def surface_stats(texts: w.Texts) -> dict[str, np.ndarray]:
     }
 
 
+def characters(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all characters and each text's range of them.
+
+    Those beyond 16 bits (emoji, rare ideographs) share the 8192 codes from 0xD800 on, which ordinary text does not use.
+    """
+    at = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    data = np.concatenate([texts.data, np.zeros(3, np.uint8)])
+    codes = data[at].astype(np.uint64)
+    wide = np.flatnonzero(codes >= 0xC0)
+    for size, least in ((2, 0xC0), (3, 0xE0), (4, 0xF0)):
+        wide = wide[data[at[wide]] >= least]
+        value = (data[at[wide]] & (0x7F >> size)).astype(np.uint64)
+        for k in range(1, size):
+            value = value << np.uint64(6) | (data[at[wide] + k] & 0x3F).astype(np.uint64)
+        codes[wide] = value
+    return np.where(codes > 0xFFFF, 0xD800 + codes % 0x2000, codes), np.searchsorted(at, texts.rows)
+
+
 def gram_codes(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Code of the n-gram ending at each byte, and each text's range of codes; none crosses a text's start."""
-    classes = CLASS[texts.data]
-    codes = np.zeros(max(0, len(classes) - ORDER + 1), np.int32)
+    """Code of each n-gram and each text's range of codes; none crosses a text's start."""
+    chars, rows = characters(texts)
+    codes = np.zeros(max(0, len(chars) - ORDER + 1), np.uint64)
     for k in range(ORDER):
-        codes = (codes << BITS) | classes[k: k + len(codes)]
-    at, counts = w.windows(texts.rows, ORDER)
-    return codes[at], np.concatenate([[0], np.cumsum(counts)])
+        codes = codes << np.uint64(BITS) | chars[k: k + len(codes)]
+    at, counts = w.windows(rows, ORDER)
+    return codes[at].view(np.int64), np.concatenate([[0], np.cumsum(counts)])
 
 
-def count_grams(docs: DataFrame, text: str, lang: str) -> DataFrame:
+def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, w.Texts, list[tuple[str, int, int]]]]:
+    """Slices of documents in order of language, with the first row and the end of each language."""
+    for batch in w.slices(iter(batches), "text"):
+        batch = batch.take(pc.sort_indices(batch.column("lang")))
+        runs = pc.run_end_encode(batch.column("lang"))
+        ends = runs.run_ends.to_pylist()
+        yield batch, w.Texts(batch.column("text")), list(zip(runs.values.to_pylist(), [0, *ends[:-1]], ends, strict=True))
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
     """Occurrences of each n-gram per language: (lang, gram, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[str, np.ndarray] = {}
+        tables: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
+
+        def merge() -> int:
+            for name, parts in tables.items():
+                grams, place = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([x[1] for x in parts]), len(grams))
+                tables[name] = [(grams, n.astype(np.int64))]
+            return sum(len(parts[0][0]) for parts in tables.values())
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for name, table in tables.items():
-                seen = np.flatnonzero(table)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([name]).take(pa.array(np.zeros(len(seen), np.int32))),
-                    "gram": seen.astype(np.int32), "n": table[seen]})
+            for name, [(grams, n)] in tables.items():
+                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(name, len(grams)), "gram": grams, "n": n})
             tables.clear()
 
-        for batch in w.slices(batches, "text"):
-            codes, rows = gram_codes(w.Texts(batch.column("text")))
-            names = batch.column("lang").to_pylist()
-            for name in sorted(set(names)):
-                mine = np.repeat([x == name for x in names], np.diff(rows))
-                if name not in tables:
-                    if len(tables) >= 16:
-                        yield from flush()
-                    tables[name] = np.zeros(CLASSES**ORDER, np.int64)
-                tables[name] += np.bincount(codes[mine], minlength=CLASSES**ORDER)
+        for _, texts, languages in by_language(batches):
+            codes, rows = gram_codes(texts)
+            for name, start, end in languages:
+                part = np.unique(codes[rows[start]: rows[end]], return_counts=True)
+                tables.setdefault(name, []).append(part)
+                size += len(part[0])
+            if size > HELD_GRAMS:
+                size = merge()
+                if size > HELD_GRAMS // 2:
+                    yield from flush()
+                    size = 0
+        merge()
         yield from flush()
 
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(SHARED)).alias("lang"))
-    counts = rows.where("text is not null").mapInArrow(count, "lang string, gram int, n long")
+    counts = docs.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Modified Kneser-Ney estimates from counts of the highest order, of shape ``(CLASSES,) * ORDER``.
-
-    For each order: codes of the n-grams seen in ascending order, their
-    interpolated probabilities, codes of the contexts seen, their back-off weights.
-    """
+def kneser_ney(counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Interpolated modified Kneser-Ney estimates of all n-grams in ``counts``: (lang, gram, log_p)."""
     by_order = [counts]
-    for _ in range(ORDER - 1):  # lower orders count the distinct characters before an n-gram
-        by_order.insert(0, (by_order[0] > 0).sum(axis=0))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    model = []
-    for c in by_order:
-        n1, n2, n3, n4 = (max(1, int((c == k).sum())) for k in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.85])
-        off = discounts[np.minimum(c, 3)]
-        total = c.sum(axis=-1, keepdims=True)
-        backoff = np.where(total > 0, off.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        p = (c - off) / np.maximum(total, 1) + backoff * lower
-        grams, contexts = np.flatnonzero(c), np.flatnonzero(total)
-        model.append((grams, p.ravel()[grams], contexts, backoff.ravel()[contexts]))
-        lower = p
-    return model
-
-
-def direct_table(model: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Log probability of every possible n-gram, from the sorted arrays of a model."""
-    p = np.full(CLASSES, 1 / CLASSES)
-    for order, (grams, seen, contexts, weights) in enumerate(model):
-        backoff = np.ones(CLASSES**order)
-        backoff[contexts] = weights
-        if order:  # an n-gram falls back to itself without its first character
-            backoff, p = backoff.reshape(CLASSES, -1, 1), p.reshape(1, -1, CLASSES)
-        p = (backoff * p).ravel()
-        p[grams] = seen
-    return np.log(np.maximum(p, 1e-9)).astype(np.float32)
-
-
-MODEL = "lang string, model_order int, grams array<int>, p array<double>, contexts array<int>, backoff array<double>"
-
-
-def fit_language_models(docs: DataFrame, text: str = "text", lang: str = "lang", max_languages: int = 64) -> DataFrame:
-    """Kneser-Ney models of the ``max_languages`` languages with most text, and one of all other documents.
-
-    One row per language and order, with n-grams and contexts in sorted arrays.
+    for k in range(ORDER - 1, 0, -1):  # lower orders count the distinct characters before an n-gram
+        shorter = F.col("gram").bitwiseAND((1 << BITS * k) - 1).alias("gram")
+        by_order.insert(0, scratch.store(by_order[0].groupBy("lang", shorter).agg(F.count_if(F.col("n") > 0).alias("n"))))
+    lower = by_order[0].groupBy("lang").agg((1 / F.count("*")).alias("lower")).withColumn("rest", F.lit(0).cast("long"))
+    for k, c in enumerate(by_order):
+        seen = [F.greatest(F.lit(1), F.count_if(F.col("n") == i)).alias(f"n{i}") for i in range(1, 5)]
+        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+        off = [F.greatest(F.lit(0.0), F.least(F.lit(0.95 * i), i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}"))).alias(f"off{i}")
+               for i in range(1, 4)]
+        discounts = c.groupBy("lang").agg(*seen).select("lang", *off)
+        c = (c.join(discounts, "lang")
+             .withColumn("off", F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("off1"))
+                         .when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3")))
+             .select("lang", "gram", "n", "off", F.shiftrightunsigned("gram", BITS).alias("context"),
+                     F.col("gram").bitwiseAND((1 << BITS * k) - 1).alias("rest")))
+        contexts = c.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("off").alias("left"))
+        known = (F.col("n") - F.col("off") + F.col("left") * F.col("lower")) / F.col("total")
+        c = (c.join(contexts, ["lang", "context"]).join(lower, ["lang", "rest"])
+             .select("lang", "gram", F.when(F.col("total") > 0, known).otherwise(F.col("lower")).alias("lower")))
+        lower = c.withColumnRenamed("gram", "rest")
+    return scratch.store(c.select("lang", "gram", F.log(F.greatest("lower", F.lit(1e-12))).alias("log_p")))
+
+
+def score(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Surface statistics and log perplexity of every document (null below ``ORDER`` characters).
+
+    Documents form groups by a hash. Each group asks the model once for every
+    n-gram it holds, so a task needs memory for the n-grams of one group only.
     """
-    counts = count_grams(docs, text, lang)
-    scratch = Scratch(docs.sparkSession)
-    counts = scratch.store(counts)
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).where(F.col("lang") != SHARED)
-    own = sizes.orderBy(F.desc("size"), "lang").limit(max_languages).select("lang", F.lit(True).alias("own"))
-    counts = (counts.join(own, "lang", "left")
-              .withColumn("lang", F.when(F.col("own"), F.col("lang")).otherwise(SHARED))
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
-    def estimate(rows: pd.DataFrame) -> pd.DataFrame:
-        table = np.zeros(CLASSES**ORDER, np.int64)
-        table[rows["gram"]] = rows["n"]
-        arrays = kneser_ney(table.reshape((CLASSES,) * ORDER))
-        return pd.DataFrame([(rows["lang"].iloc[0], k, *a) for k, a in enumerate(arrays)],
-                            columns=["lang", "model_order", "grams", "p", "contexts", "backoff"])
-
-    return scratch.store(counts.groupBy("lang").applyInPandas(estimate, MODEL))
-
-
-def score(docs: DataFrame, models: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Surface statistics and log perplexity of every document (null below ``ORDER`` bytes)."""
-    found: dict[str, list] = {}
-    for row in models.orderBy("lang", "model_order").toLocalIterator():  # at most 65 languages of 32**4 entries
-        found.setdefault(row["lang"], []).append(tuple(np.array(row[k]) for k in ("grams", "p", "contexts", "backoff")))
-    shared = docs.sparkSession.sparkContext.broadcast(found)
-    ready: dict[str, np.ndarray] = {}
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in w.slices(batches, "text"):
-            texts = w.Texts(batch.column("text"))
-            codes, rows = gram_codes(texts)
-            names = [x if x in shared.value else SHARED for x in batch.column("lang").to_pylist()]
-            logs = np.zeros(len(codes), np.float32)
-            for name in set(names):
-                if name not in ready:
-                    ready[name] = direct_table(shared.value[name]) if name in shared.value else np.zeros(CLASSES**ORDER, np.float32)
-                mine = np.repeat([x == name for x in names], np.diff(rows))
-                logs[mine] = ready[name][codes[mine]]
-            n = np.diff(rows)
-            mean = -w.row_sums(logs, rows) / np.maximum(n, 1)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "lang": pa.array(names),
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("row_key"), F.lit(groups)))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        wanted: dict[str, list[np.ndarray]] = {}
+        for _, texts, languages in by_language(rows.to_batches()):
+            codes, bounds = gram_codes(texts)
+            for name, start, end in languages:
+                wanted.setdefault(name, []).append(np.unique(codes[bounds[start]: bounds[end]]))
+        found = {name: np.unique(np.concatenate(parts)) for name, parts in wanted.items()}
+        grams = np.concatenate([*found.values()])
+        names = pa.array(list(found)).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found.values()])))
+        return pa.table({"part": pa.repeat(rows["part"][0], len(grams)), "lang": names, "gram": grams})
+
+    def measure(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by([("lang", "ascending"), ("gram", "ascending")]).combine_chunks()
+        runs = pc.run_end_encode(answers["lang"].combine_chunks()) if len(answers) else None
+        ends = runs.run_ends.to_pylist() if runs else []
+        places = dict(zip(runs.values.to_pylist(), zip([0, *ends[:-1]], ends), strict=True)) if runs else {}
+        grams, log_p = answers["gram"].to_numpy(), answers["log_p"].to_numpy()
+        out = []
+        for batch, texts, languages in by_language(rows.to_batches()):
+            codes, bounds = gram_codes(texts)
+            logs = np.zeros(len(codes))
+            for name, start, end in languages:
+                if bounds[end] > bounds[start]:
+                    first, last = places[name]
+                    mine = slice(bounds[start], bounds[end])
+                    logs[mine] = log_p[first + np.searchsorted(grams[first:last], codes[mine])]
+            n = np.diff(bounds)
+            out.append(pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "lang": batch.column("lang"),
                 **{k: v.astype(np.int64) for k, v in surface_stats(texts).items()},
-                "log_perplexity": pa.array(mean, mask=n == 0)})
+                "log_perplexity": pa.array(-w.row_sums(logs, bounds) / np.maximum(n, 1), mask=n == 0)}))
+        return pa.Table.from_batches(out)
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
-                       F.coalesce(F.col(lang).cast("string"), F.lit(SHARED)).alias("lang"))
-    return rows.mapInArrow(measure, f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
+    asked = docs.groupBy("part").applyInArrow(ask, "part long, lang string, gram long")
+    answers = asked.join(model, ["lang", "gram"]).select("part", "lang", "gram", "log_p")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        measure, f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
 
 
 def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                  min_words: int = 50, max_repeat_percent: int = 50, band: float = 4.0) -> DataFrame:
+                  min_words: int = 50, max_repeat_percent: int = 50, band: float = 4.0, max_languages: int = 64) -> DataFrame:
     """Judge every document by its surface statistics and its language's perplexity band.
 
     A document fails the base rules with fewer than ``min_words`` words, or when
@@ -228,8 +233,13 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     result. Columns other than the three named are not read.
     """
     scratch = Scratch(docs.sparkSession)
-    models = fit_language_models(docs, text, lang)
-    scored = score(docs, models, doc_id, text, lang)
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
+                       F.coalesce(F.col(lang).cast("string"), F.lit(SHARED)).alias("lang"))
+    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
+    own = [row["lang"] for row in sizes.orderBy(F.desc("size"), "lang").limit(max_languages).collect()]
+    docs = docs.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(SHARED))
+    scored = score(docs, kneser_ney(scratch.store(count_grams(docs)), scratch))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     scored = scratch.store(scored.withColumn("base_failed", failed))
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from headroom.llm import attribution, cotraining, mixing, neardup, packing, perplexity, substrings, tokenfiles, toxicity, vectors
+from headroom.llm.storage import Scratch
 from headroom.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_key string, anchors int, node int, length int"
@@ -126,10 +127,29 @@ def test_mix_meets_the_targets_and_repeats_nothing_too_often(docs):
     assert mixing.source_targets([("b", 100), ("a", 10), (None, 100)], (5, 2, 1), 1.5, 2.0) == pytest.approx([590 / 3, 20, 295 / 3], rel=0.02)
 
 
-def test_language_model_is_a_distribution():
-    counts = np.random.default_rng(0).poisson(0.05, (32,) * 4)
-    table = np.exp(perplexity.direct_table(perplexity.kneser_ney(counts)).reshape(-1, 32))
-    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
+def test_language_model_is_a_distribution(spark):
+    rng = random.Random(4)
+    rows = [("en", "".join(rng.choices("ab я", [4, 3, 3, 2], k=4000))) for _ in range(3)]
+    counts = perplexity.count_grams(spark.createDataFrame(rows, "lang string, text string"))
+    sums = collections.Counter()
+    for row in perplexity.kneser_ney(counts, Scratch(spark)).collect():
+        sums[(row["gram"] % 2**64) >> 16] += np.exp(row["log_p"])
+    assert len(sums) == 4**3 and np.allclose(list(sums.values()), 1)
+
+
+def test_scrambled_text_is_rejected_in_any_alphabet(spark):
+    """Texts of real letters in the wrong order, made up for the test."""
+    rng = random.Random(5)
+    syllables = {"ru": ["ба", "ко", "ри", "ту", "не", "шо"], "el": ["βα", "κο", "ρι", "τυ", "νε", "σο"], "zh": ["中国", "人民", "大学", "经济", "发展", "问题"]}
+    rows = []
+    for lang, parts in syllables.items():
+        texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(200)) for _ in range(40)]
+        letters = [c for c in texts[0] if c != " "]
+        rng.shuffle(letters)
+        scrambled = "".join(c if c == " " else letters.pop() for c in texts[0])
+        rows += [(f"{lang}{i}", text, lang) for i, text in enumerate([*texts, scrambled])]
+    judged = perplexity.quality_rules(spark.createDataFrame(rows, "doc_id string, text string, lang string"))
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == {"ru40", "el40", "zh40"}
 
 
 def test_vectors_link_as_comparing_all_pairs_does(spark):
