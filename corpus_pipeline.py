@@ -15,7 +15,7 @@ from headroom.llm.mixing import copies_taken, mix_sources
 from headroom.llm.neardup import near_duplicates
 from headroom.llm.packing import pack_documents
 from headroom.llm.perplexity import quality_rules
-from headroom.llm.queries import documents
+from headroom.llm.queries import documents, known_good
 from headroom.llm.storage import Scratch
 from headroom.llm.substrings import keep_rest, remove_repeats
 from headroom.llm.tokens import tokenizer_path
@@ -27,7 +27,7 @@ def _row_key() -> F.Column:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the surface rules and their language's perplexity band."""
-    kept = quality_rules(docs).where("kept").select("row_key").distinct()
+    kept = quality_rules(docs, known_good(spark, sf_dir)).where("kept").select("row_key").distinct()
     return docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").select(docs.columns)
 
 

@@ -1,9 +1,10 @@
 """Quality rules: surface statistics and an n-gram perplexity band per language.
 
-A modified Kneser-Ney model over characters is counted on all documents of a
-language. Documents whose perplexity falls outside the language's band are
-rejected: repeated filler scores far too low, symbol junk and broken text far
-too high.
+A modified Kneser-Ney model over characters is counted on the documents of a
+language that pass surface checks, so that it does not learn junk. Documents
+whose perplexity falls outside the language's band are rejected: repeated filler
+scores far too low, symbol junk and broken text far too high. The band is as wide
+as documents known to be good need it.
 
 The model is a table of n-grams that grows with the corpus. No task holds all of
 it: documents are scored in groups, each joined with the n-grams it contains.
@@ -103,8 +104,11 @@ def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         yield batch, w.Texts(batch.column("text")), list(zip(runs.values.to_pylist(), [0, *ends[:-1]], ends, strict=True))
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Occurrences of each n-gram per language: (lang, gram, n)."""
+def count_grams(docs: DataFrame, min_words: int = 0, max_repeat_percent: int = 100, max_symbol_percent: int = 100) -> DataFrame:
+    """Occurrences of each n-gram per language in texts that pass the surface checks: (lang, gram, n).
+
+    N-grams that occur in other texts only have a count of 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -124,10 +128,16 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
         for _, texts, languages in by_language(batches):
             codes, rows = gram_codes(texts)
+            stats = surface_stats(texts)
+            n_words = stats["n_words"]
+            clean = ((n_words >= min_words) & (100 * stats["n_repeat_words"] <= max_repeat_percent * n_words)
+                     & (100 * stats["n_symbols"] <= max_symbol_percent * n_words))
+            learnt = np.repeat(clean, np.diff(rows))
             for name, start, end in languages:
-                part = np.unique(codes[rows[start]: rows[end]], return_counts=True)
-                tables.setdefault(name, []).append(part)
-                size += len(part[0])
+                mine = slice(rows[start], rows[end])
+                grams, place = np.unique(codes[mine], return_inverse=True)
+                tables.setdefault(name, []).append((grams, np.bincount(place, learnt[mine], len(grams))))
+                size += len(grams)
             if size > HELD_GRAMS:
                 size = merge()
                 if size > HELD_GRAMS // 2:
@@ -217,15 +227,21 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
         measure, f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
 
 
-def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                  min_words: int = 50, max_repeat_percent: int = 50, band: float = 4.0, max_languages: int = 64) -> DataFrame:
+def quality_rules(docs: DataFrame, good: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+                  min_words: int = 50, max_repeat_percent: int = 50, max_symbol_percent: int = 10,
+                  false_rejections: float = 0.002, max_languages: int = 64) -> DataFrame:
     """Judge every document by its surface statistics and its language's perplexity band.
 
     A document fails the base rules with fewer than ``min_words`` words, or when
     more than ``max_repeat_percent`` percent of them lie in three-word windows
-    found twice. Of the others, those are rejected whose log perplexity lies more
-    than ``band`` interquartile ranges below the first or above the third quartile
-    of the documents of the same language that pass the base rules.
+    found twice. Language models learn from the others, without those that have
+    more than ``max_symbol_percent`` symbols to 100 words.
+
+    A band is a range around the median log perplexity of the documents its model
+    has learnt from, as a multiple of it. The multiples are those that reject a share
+    of ``false_rejections`` of the documents in ``good``, a table of ids of documents
+    known to be good, half of them on each side. Without any such document, those
+    that the models have learnt from take their place.
 
     The result has one row per document, with ``row_key`` as a hash of id and text.
     Null and empty texts have no words and fail. Rows are judged one by one, so
@@ -239,15 +255,23 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
     own = [row["lang"] for row in sizes.orderBy(F.desc("size"), "lang").limit(max_languages).collect()]
     docs = docs.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(SHARED))
-    scored = score(docs, kneser_ney(scratch.store(count_grams(docs)), scratch))
+    counts = scratch.store(count_grams(docs, min_words, max_repeat_percent, max_symbol_percent))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    scored = scratch.store(scored.withColumn("base_failed", failed))
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    bands = (scored.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"))
-             .select("lang", (F.col("q")[0] - band * (F.col("q")[1] - F.col("q")[0])).alias("lowest"),
-                     (F.col("q")[1] + band * (F.col("q")[1] - F.col("q")[0])).alias("highest")))
+    scored = scratch.store(score(docs, kneser_ney(counts, scratch)).withColumn("base_failed", failed))
+
+    learnt = scored.where(~F.col("base_failed") & (100 * F.col("n_symbols") <= max_symbol_percent * F.col("n_words")))
+    middles = scratch.store(learnt.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle")))
+    tails = F.percentile_approx(F.col("log_perplexity") / F.col("middle"),
+                                F.array(F.lit(false_rejections / 2), F.lit(1 - false_rejections / 2)), 100_000)
+    known = learnt
+    if good is not None:
+        known = scored.where("not base_failed").join(good.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi")
+    lowest, highest = (known.join(middles, "lang").agg(tails).first()[0]
+                       or learnt.join(middles, "lang").agg(tails).first()[0] or (None, None))
+    bands = middles.select("lang", (F.col("middle") * F.lit(lowest).cast("double")).alias("lowest"),
+                           (F.col("middle") * F.lit(highest).cast("double")).alias("highest"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest") - 1e-9, F.col("highest") + 1e-9), F.lit(True))
-    return (scored.join(F.broadcast(bands), "lang", "left")  # one row for each of at most 65 languages
+    return (scored.join(bands, "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
             .select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", F.exp("log_perplexity").alias("perplexity"), "lowest", "highest"))

@@ -22,9 +22,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def known_good(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of documents labelled as good, without those held out."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+
+
 def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface statistics of every document and whether it passes them and its language's perplexity band."""
-    return quality_rules(documents(spark, data_dir)).drop("row_key")
+    return quality_rules(documents(spark, data_dir), known_good(spark, data_dir)).drop("row_key")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """A fifth of all documents, by a checksum of their id, that no classifier learns from."""
+    """A fifth of all documents, by a checksum of their id, that nothing learns from by its label."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 

@@ -9,9 +9,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headroom.llm import attribution, cotraining, mixing, neardup, packing, perplexity, substrings, tokenfiles, toxicity, vectors
+from headroom.llm.queries import held_out, perplexity_rules
 from headroom.llm.storage import Scratch
 from headroom.llm.tokens import tokenizer_path
 
@@ -148,10 +150,18 @@ def test_scrambled_text_is_rejected_in_any_alphabet(spark):
         rng.shuffle(letters)
         scrambled = "".join(c if c == " " else letters.pop() for c in texts[0])
         rows += [(f"{lang}{i}", text, lang) for i, text in enumerate([*texts, scrambled])]
-    judged = perplexity.quality_rules(spark.createDataFrame(rows, "doc_id string, text string, lang string"))
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    judged = perplexity.quality_rules(docs, docs.where("doc_id not like '%40'"))
     assert {r["doc_id"] for r in judged.where("not kept").collect()} == {"ru40", "el40", "zh40"}
 
 
+def test_perplexity_band_tells_held_out_documents_apart(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where(held_out())
+    judged = perplexity_rules(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.02 and kept[1] > 0.99
+
+
 def test_vectors_link_as_comparing_all_pairs_does(spark):
     rng = np.random.default_rng(1)
     v = rng.normal(size=(300, 16))
