@@ -24,7 +24,7 @@ from headroom.llm import words as w
 from headroom.llm.storage import Scratch
 
 ORDER, BITS = 4, 16  # an n-gram fills 64 bits
-SHARED = ""  # model of documents in rare or unnamed languages
+SHARED = ""  # language of documents that name none
 
 HELD_GRAMS = 2_000_000  # a task passes its counts on at about this many
 GROUP_BYTES = 8_000_000  # text scored together
@@ -163,7 +163,7 @@ def kneser_ney(counts: DataFrame, scratch: Scratch) -> DataFrame:
         off = [F.greatest(F.lit(0.0), F.least(F.lit(0.95 * i), i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}"))).alias(f"off{i}")
                for i in range(1, 4)]
         discounts = c.groupBy("lang").agg(*seen).select("lang", *off)
-        c = (c.join(discounts, "lang")
+        c = (c.join(F.broadcast(discounts), "lang")  # one row for each language
              .withColumn("off", F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("off1"))
                          .when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3")))
              .select("lang", "gram", "n", "off", F.shiftrightunsigned("gram", BITS).alias("context"),
@@ -173,19 +173,23 @@ def kneser_ney(counts: DataFrame, scratch: Scratch) -> DataFrame:
         c = (c.join(contexts, ["lang", "context"]).join(lower, ["lang", "rest"])
              .select("lang", "gram", F.when(F.col("total") > 0, known).otherwise(F.col("lower")).alias("lower")))
         lower = c.withColumnRenamed("gram", "rest")
-    return scratch.store(c.select("lang", "gram", F.log(F.greatest("lower", F.lit(1e-12))).alias("log_p")))
+    return scratch.store(c.select("lang", "gram", F.log(F.greatest("lower", F.lit(1e-12))).cast("float").alias("log_p")))
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, scratch: Scratch) -> DataFrame:
     """Surface statistics and log perplexity of every document (null below ``ORDER`` characters).
 
-    Documents form groups by a hash. Each group asks the model once for every
-    n-gram it holds, so a task needs memory for the n-grams of one group only.
+    The documents of a language form groups by a hash, more for a larger language.
+    Each group asks the model once for every n-gram it holds, so a task needs
+    memory for the n-grams of one group only.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("row_key"), F.lit(groups)))
+    sizes = scratch.store(docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")))
+    size = sizes.agg(F.sum("size")).first()[0] or 0
+    most = max(1, min(GROUP_BYTES, size // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    groups = sizes.select("lang", F.ceil(F.coalesce("size", F.lit(0)) / most + 1e-9).alias("groups"))
+    docs = (docs.join(F.broadcast(groups), "lang")  # one row for each language
+            .withColumn("part", F.xxhash64("lang", F.pmod(F.xxhash64("row_key"), "groups"))).drop("groups"))
 
     def ask(rows: pa.Table) -> pa.Table:
         wanted: dict[str, list[np.ndarray]] = {}
@@ -229,7 +233,7 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
 
 def quality_rules(docs: DataFrame, good: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                   min_words: int = 50, max_repeat_percent: int = 50, max_symbol_percent: int = 10,
-                  false_rejections: float = 0.002, max_languages: int = 64) -> DataFrame:
+                  false_rejections: float = 0.002) -> DataFrame:
     """Judge every document by its surface statistics and its language's perplexity band.
 
     A document fails the base rules with fewer than ``min_words`` words, or when
@@ -252,12 +256,9 @@ def quality_rules(docs: DataFrame, good: DataFrame | None = None, doc_id: str =
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
                        F.coalesce(F.col(lang).cast("string"), F.lit(SHARED)).alias("lang"))
-    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    own = [row["lang"] for row in sizes.orderBy(F.desc("size"), "lang").limit(max_languages).collect()]
-    docs = docs.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(SHARED))
     counts = scratch.store(count_grams(docs, min_words, max_repeat_percent, max_symbol_percent))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    scored = scratch.store(score(docs, kneser_ney(counts, scratch)).withColumn("base_failed", failed))
+    scored = scratch.store(score(docs, kneser_ney(counts, scratch), scratch).withColumn("base_failed", failed))
 
     learnt = scored.where(~F.col("base_failed") & (100 * F.col("n_symbols") <= max_symbol_percent * F.col("n_words")))
     middles = scratch.store(learnt.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle")))
@@ -266,12 +267,12 @@ def quality_rules(docs: DataFrame, good: DataFrame | None = None, doc_id: str =
     known = learnt
     if good is not None:
         known = scored.where("not base_failed").join(good.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi")
-    lowest, highest = (known.join(middles, "lang").agg(tails).first()[0]
-                       or learnt.join(middles, "lang").agg(tails).first()[0] or (None, None))
+    lowest, highest = (known.join(F.broadcast(middles), "lang").agg(tails).first()[0]
+                       or learnt.join(F.broadcast(middles), "lang").agg(tails).first()[0] or (None, None))
     bands = middles.select("lang", (F.col("middle") * F.lit(lowest).cast("double")).alias("lowest"),
                            (F.col("middle") * F.lit(highest).cast("double")).alias("highest"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest") - 1e-9, F.col("highest") + 1e-9), F.lit(True))
-    return (scored.join(bands, "lang", "left")
+    return (scored.join(F.broadcast(bands), "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
             .select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", F.exp("log_perplexity").alias("perplexity"), "lowest", "highest"))

@@ -155,6 +155,19 @@ def test_scrambled_text_is_rejected_in_any_alphabet(spark):
     assert {r["doc_id"] for r in judged.where("not kept").collect()} == {"ru40", "el40", "zh40"}
 
 
+def test_every_language_is_judged_by_its_own_band(spark):
+    """Seventy invented languages of the same size, each with letters of its own."""
+    rng = random.Random(6)
+    rows = [(f"{k}-{i}", " ".join("".join(chr(0x4E00 + 20 * k + rng.randrange(20)) for _ in range(3)) for _ in range(60 + k)), f"l{k}")
+            for k in range(70) for i in range(3)]
+    judged = perplexity.quality_rules(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()
+    bands = collections.defaultdict(set)
+    for r in judged:
+        bands[r["doc_id"].split("-")[0]].add((r["lowest"], r["highest"]))
+    assert all(len(x) == 1 for x in bands.values()) and len(set.union(*bands.values())) == 70
+    assert all(r["kept"] for r in judged)
+
+
 def test_perplexity_band_tells_held_out_documents_apart(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where(held_out())
     judged = perplexity_rules(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id")
