@@ -27,8 +27,8 @@ from headroom.llm.storage import Scratch
 
 BANDS, BAND_ROWS = 32, 4  # misses a pair of similarity 0.75 with probability 5e-6
 SAMPLES, SKETCH_BITS = 512, 2048
-# Pairs whose sketches suggest less than this are not confirmed: 3.6 standard deviations below 0.75.
-LEAST_ESTIMATE = 0.67
+# Pairs whose sketches suggest less than this are not confirmed; misses a pair of similarity 0.75 with probability 4e-6.
+LEAST_ESTIMATE = 0.65
 BLOCK = 1024
 _random = np.random.default_rng(5)
 MULTIPLIERS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

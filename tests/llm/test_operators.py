@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -82,6 +83,20 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_miss_no_more_links_than_bands():
+    """Exact chances for two sets of similarity 0.75 and ideal hashes."""
+    size, limit = neardup.SKETCH_BITS, neardup.most_ones(neardup.LEAST_ESTIMATE)
+    ones, missed = np.arange(size + 1), 0.0
+    chance = (ones == 0).astype(float)  # of each number of ones, after the throws of so many differing samples
+    for differ in range(neardup.SAMPLES + 1):
+        ways = math.comb(neardup.SAMPLES, differ) * 3 ** (neardup.SAMPLES - differ) / 4**neardup.SAMPLES
+        missed += ways * chance[limit + 1:].sum()
+        for _ in range(2):
+            up, down = chance * (1 - ones / size), chance * ones / size
+            chance = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    assert missed <= (1 - 0.75**neardup.BAND_ROWS) ** neardup.BANDS
+
+
 def test_repeated_passages_match_counting_every_window(docs, rows):
     words = {i: WORD.findall(text or "") for i, text, *_ in rows}
     seen = collections.Counter(tuple(x[k: k + 35]) for x in words.values() for k in range(len(x) - 34))
