@@ -32,10 +32,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; documents without an id form no group."""
-    alone = F.when(F.col("component_id").isNull(), F.col("row_key"))
-    kept = near_duplicates(docs).where("kept").groupBy("component_id", alone).agg(F.min("row_key").alias("row_key"))
-    return (docs.withColumn("row_key", _row_key()).join(kept.select("row_key"), "row_key", "left_semi")
+    """One document of each group of near-duplicates, that with the smallest id; documents without a word form no group."""
+    alone = F.when(F.col("group_key").isNull(), F.col("row_key")).alias("alone")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = near_duplicates(docs).groupBy("group_key", alone).agg(first).select("first.row_key")
+    return (docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi")
             .dropDuplicates(["row_key"]).select(docs.columns))
 
 

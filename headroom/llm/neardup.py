@@ -192,6 +192,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Group documents whose sets of ``size``-word shingles are ``percent`` percent alike.
 
     Returns per row: doc_id, row_key (a hash of id and text), n_shingles,
+    group_key (equal for linked rows, whatever their ids; null without shingles),
     component_id (the smallest id reachable over links, its own included) and
     kept (whether it is that document).
 
@@ -243,5 +244,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     result = grouped.join(least, "group", "left").withColumn(
         "component_id", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")))
-    return result.select("doc_id", "row_key", "n_shingles", "component_id",
+    return result.select("doc_id", "row_key", "n_shingles", F.col("group").alias("group_key"), "component_id",
                          F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from headroom.llm import attribution, cotraining, mixing, neardup, packing, perplexity, substrings, tokenfiles, toxicity, vectors
 from headroom.llm.queries import held_out, perplexity_rules
 from headroom.llm.storage import Scratch
@@ -83,6 +84,15 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_document_of_each_near_duplicate_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    base, other, third = (sentence(rng, 100) for _ in range(3))
+    rows = [(None, base), (None, base + " ando"), (None, base + " ko ri"), (1, other), (1, third), (2, third + " ando")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert len(kept) == 3 and {(1, other), (1, third)} < kept
+
+
 def test_sketches_miss_no_more_links_than_bands():
     """Exact chances for two sets of similarity 0.75 and ideal hashes."""
     size, limit = neardup.SKETCH_BITS, neardup.most_ones(neardup.LEAST_ESTIMATE)
