@@ -35,8 +35,8 @@ def midnight(c) -> Column:
 
 
 def end_of_day(c) -> Column:
-    """The last microsecond of a date."""
-    return midnight(c) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")
+    """The last second of a date (23:59:59, no fraction), at which source systems end a day."""
+    return midnight(c) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 SECOND")
 
 
 def hyphenate_key(c) -> Column:
@@ -71,6 +71,14 @@ def conversion_factor(limit, balance, ead, headroom: float = 0.05) -> Column:
     )
 
 
+def exposure_from_factor(limit, balance, factor, headroom: float = 0.05) -> Column:
+    """Exposure that a conversion factor implies: :func:`conversion_factor` read backwards, never below the balance."""
+    limit, balance, factor = col(limit), col(balance), col(factor)
+    return F.when(limit - balance <= limit * F.lit(headroom), F.greatest(balance, factor * limit)).otherwise(
+        balance + factor * (limit - balance)
+    )
+
+
 def elapsed_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", col(start), col(end))

@@ -14,17 +14,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.operators.relational import changed_keys
 from headroom.params import DEFAULT_PARAMS, Params
 from headroom.plans import defaults as d
 from headroom.plans import diagnostics as diag
 from headroom.plans import exposure as x
 from headroom.plans import limits as lim
+from headroom.plans import portfolio as pf
+from headroom.plans import utilization as ut
 from headroom.plans.build import CreditBuild
 from headroom.session import apply_recommended_conf, ensure_checkpoint_dir, output_root
 from headroom.sources import tracker
-from headroom.sources.sinks import DatasetLayout, write_parquet
+from headroom.sources.sinks import DatasetLayout, rebuild_table, store_step, write_parquet
 from headroom.sources.tables import LIMIT_TABLES, SNAPSHOT_TABLES, TRAINING_TABLES, load_tables
 
+# Catalog name under which the current default snapshot is found.
+SNAPSHOT_TABLE = "default_snapshot"
+
 
 def _build(spark: SparkSession, data_dir: str, names, params: Params = DEFAULT_PARAMS) -> CreditBuild:
     apply_recommended_conf(spark)
@@ -183,9 +189,17 @@ def trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default snapshot, stored by overwriting the snapshot table in full."""
+    """The default snapshot, which replaces the catalog table ``default_snapshot`` in full."""
+    b = _build(spark, data_dir, SNAPSHOT_TABLES)
+    return rebuild_table(b.snapshot, SNAPSHOT_TABLE, layout(spark, data_dir).table("default_snapshot"))
+
+
+def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose default differs between the snapshot a year ago and the current one, which is stored."""
     b = _build(spark, data_dir, SNAPSHOT_TABLES)
-    return write_parquet(b.snapshot, layout(spark, data_dir).table("default_snapshot"))
+    current = rebuild_table(b.snapshot, SNAPSHOT_TABLE, layout(spark, data_dir).table("default_snapshot"))
+    previous = b.as_of(b.params.previous_cutoff).snapshot
+    return changed_keys(previous, current, "user_id", ["default_date", "default_reason"])
 
 
 def trigger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +219,12 @@ def default_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.default_cohorts(b.openings, b.snapshot, b.params.horizon_days)
 
 
+def observed_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers at risk at each month's start and the share of them that defaults within a year."""
+    b = _build(spark, data_dir, SNAPSHOT_TABLES)
+    return pf.observed_default_rates(b.months_at_risk, b.params)
+
+
 # --- arrears portfolio -------------------------------------------------------------------
 
 def dpd_bucket_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +322,15 @@ def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.repeated_customer_rows(candidates, x.ccf_training_set(candidates, b.params))
 
 
+def utilization_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean utilisation over the 3, 6 and 12 months before each training observation, stored as Parquet."""
+    b = _build(spark, data_dir, TRAINING_TABLES)
+    features = ut.utilization_history(
+        store_step(b.training), b.t["daily_balances"], b.t["users"], b.lookup_intervals, b.params
+    )
+    return write_parquet(features, layout(spark, data_dir).raw("utilization_history_features"))
+
+
 # --- training-set reports --------------------------------------------------------------------
 
 def horizon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,12 +403,20 @@ def ccf_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily snapshot with the limit in force and the share drawn."""
     b = _build(spark, data_dir, LIMIT_TABLES + ("daily_balances",))
-    return diag.daily_utilization(b.t["daily_balances"], b.t["users"], b.lookup_intervals)
+    return ut.daily_utilization(b.snapshots_with_limit(ut.customer_ids(b.t["users"])))
 
 
 def utilization_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily utilisation per month."""
-    return diag.utilization_quantiles(daily_utilization(spark, data_dir))
+    return ut.utilization_quantiles(daily_utilization(spark, data_dir))
+
+
+def limit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily snapshots by how their recorded limit compares with the limit in force, per source system."""
+    b = _build(spark, data_dir, LIMIT_TABLES + ("daily_balances",))
+    return ut.limit_reconciliation(
+        b.t["daily_balances"], b.t["users"], b.t["limit_revisions"], b.lookup_intervals, b.params
+    )
 
 
 # --- streams ---------------------------------------------------------------------------------
@@ -437,6 +474,17 @@ def collect_and_store(spark: SparkSession, data_dir: str, merge_on: str = "user_
     return collect(b, layout(spark, data_dir), merge_on=merge_on, how=how, sql_dir=sql_dir)
 
 
+def collect_query_files(spark: SparkSession, data_dir: str, folder=None) -> DataFrame:
+    """Run every SQL file of a folder, store each result, merge them on the customer and store the merge.
+
+    By default the folder that comes with the library, which counts each customer's
+    arrears spells and overdraft write-offs.
+    """
+    from headroom.plans.collect import CUSTOMER_ENTRIES, collect_query_files as collect
+
+    return collect(load_tables(spark, data_dir), layout(spark, data_dir), folder or CUSTOMER_ENTRIES)
+
+
 def run_training_query(
     spark: SparkSession, data_dir: str, name: str = "limit_timeline", mode: str = "training", sql_dir: str | None = None
 ) -> DataFrame:
@@ -459,3 +507,43 @@ def ccf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(lay.processed("ccf_model_metrics"))
     print(f"ccf model: training mse {result.training_mse}, mean-only mse {result.baseline_mse}")
     return result.predictions
+
+
+def ccf_inference_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current limit, balance and utilisation of every customer who has not defaulted, stored for scoring."""
+    b = _build(spark, data_dir, TRAINING_TABLES)
+    return write_parquet(b.inference_set, layout(spark, data_dir, "inference").raw("ccf_inference_set"))
+
+
+def _store_errors(spark: SparkSession, path: str, **errors: float | None) -> None:
+    """Report mean squared errors and keep them next to the results they belong to."""
+    spark.createDataFrame([tuple(errors.values())], ", ".join(f"{k} double" for k in errors)).write.mode("overwrite").parquet(path)
+    print("ccf model: " + ", ".join(f"{k} {v}" for k, v in errors.items()))
+
+
+def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected exposure at default of every customer in the inference set, stored with the model behind it."""
+    from headroom.plans import model as m
+
+    b, lay = _build(spark, data_dir, TRAINING_TABLES), layout(spark, data_dir, "inference")
+    inference = write_parquet(b.inference_set, lay.raw("ccf_inference_set"))
+    rows = store_step(m.known_factors(b.training))
+    if rows.isEmpty():  # nothing to learn from, so nothing to forecast
+        return write_parquet(spark.createDataFrame([], m.FORECAST_SCHEMA), lay.processed("exposure_forecast"))
+    model = m.fit_position_model(rows)
+    model.write().overwrite().save(lay.processed("position_model"))
+    _store_errors(spark, lay.processed("position_model_metrics"),
+                  training_mse=m.mean_squared_errors(m.predict_factor(model, rows), "predicted_ccf")[0])
+    return write_parquet(m.exposure_forecast(model, inference, b.params), lay.processed("exposure_forecast"))
+
+
+def ccf_out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and true factors of the latest defaults, by a model fitted on earlier ones, next to the plain mean."""
+    from headroom.plans import model as m
+
+    b, lay = _build(spark, data_dir, TRAINING_TABLES), layout(spark, data_dir)
+    scored = write_parquet(m.out_of_time_validation(store_step(b.training), b.params.previous_cutoff),
+                           lay.processed("ccf_out_of_time_validation"))
+    model, baseline = m.mean_squared_errors(scored, "predicted_ccf", "baseline_ccf")
+    _store_errors(spark, lay.processed("ccf_out_of_time_metrics"), testing_mse=model, baseline_mse=baseline)
+    return scored

@@ -34,6 +34,21 @@ def repeated_keys(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     return df.exceptAll(first_per_key(df, key, order))
 
 
+def changed_keys(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys whose ``columns`` differ between two versions of a table with one row per key.
+
+    ``change`` is ``added`` (only in ``new``), ``dropped`` (only in ``old``) or
+    ``changed``; nulls count as equal values. Each column comes back twice, as
+    ``old_<column>`` and ``new_<column>``, null where the key is absent.
+    """
+    before = old.select(key, F.lit(True).alias("_old"), *[F.col(c).alias(f"old_{c}") for c in columns])
+    after = new.select(key, F.lit(True).alias("_new"), *[F.col(c).alias(f"new_{c}") for c in columns])
+    equal = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in columns])
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "dropped").when(~equal, "changed")
+    both = [f"{version}_{c}" for version in ("old", "new") for c in columns]
+    return before.join(after, key, "full").select(key, change.alias("change"), *both).filter(F.col("change").isNotNull())
+
+
 def desc_nulls_first(c: Column) -> list[Column]:
     """Ascending sort keys equal to ``c DESC NULLS FIRST`` for timestamps."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from headroom.functions.columns import col, lit_date
 
 
+def year_bucket(instant: str | Column, year_span: tuple[int, int]) -> Column:
+    """The year of an instant; earlier and later ones count as the first and last year of the span."""
+    return F.greatest(F.lit(year_span[0]), F.least(F.lit(year_span[1]), F.year(col(instant))))
+
+
 def asof_join(
     probes: DataFrame,
     intervals: DataFrame,
@@ -28,6 +33,7 @@ def asof_join(
     end: str = "lookup_end",
     how: str = "inner",
     year_span: tuple[int, int] | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Attach to each probe the interval ``start <= probe_ts <= end`` of the same key.
 
@@ -36,21 +42,24 @@ def asof_join(
     probe multiplicity is kept. Interval columns other than the keys are added
     to the probe row as they are; ``how`` is ``inner`` or ``left``.
 
-    Intervals are replicated only into the years the probes span (computed
-    with one scalar aggregate unless ``year_span`` is given), so an open-ended
-    interval does not fan out to its far-future end.
+    Intervals are replicated only into the years of ``year_span``, by default those
+    the probes span (one scalar aggregate), so an open-ended interval does not
+    fan out to its far-future end. The span changes only how rows are dealt
+    out, never what matches. ``bucket`` names a column of the probes that holds
+    :func:`year_bucket` already, so that an earlier partitioning by it is reused.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    p = probes.withColumn("_probe_ts", col(probe_ts)).withColumn("_probe_year", F.year("_probe_ts"))
+    p = probes.withColumn("_probe_ts", col(probe_ts))
     if year_span is None:
-        span = p.agg(F.min("_probe_year"), F.max("_probe_year")).first()
-        year_span = (span[0], span[1]) if span is not None and span[0] is not None else (0, -1)
-    lo, hi = year_span
-    years = F.sequence(F.greatest(F.year(start), F.lit(lo)), F.least(F.year(end), F.lit(hi)))
+        span = p.agg(F.min(F.year("_probe_ts")), F.max(F.year("_probe_ts"))).first()
+        year_span = (span[0], span[1]) if span[0] is not None else (0, 0)
+        intervals = intervals.filter((F.year(end) >= year_span[0]) & (F.year(start) <= year_span[1]))
+    p = p.withColumn("_probe_year", F.col(bucket) if bucket else year_bucket("_probe_ts", year_span))
+    years = F.sequence(year_bucket(start, year_span), year_bucket(end, year_span))
     iv = intervals.select(
         *[F.col(k).alias(f"_iv_{k}") for k in keys],
         *[F.col(c) for c in intervals.columns if c not in keys],
-    ).filter((F.year(end) >= F.lit(lo)) & (F.year(start) <= F.lit(hi))).withColumn("_iv_year", F.explode(years))
+    ).filter(F.col(start) <= F.col(end)).withColumn("_iv_year", F.explode(years))
     cond = [p[k] == iv[f"_iv_{k}"] for k in keys] + [
         p["_probe_year"] == iv["_iv_year"],
         iv[start] <= p["_probe_ts"],

@@ -87,6 +87,9 @@ class Params:
 
     # Last eligible event day: 2024-09-30 plus one year and three days.
     cutoff: dt.date = dt.date(2025, 10, 3)
+    # Last default day of the observations a model is fitted on when later ones test it,
+    # and the cutoff of the snapshot that restatements are measured against.
+    previous_cutoff: dt.date = dt.date(2024, 9, 30)
     # End given to a limit revision that nothing supersedes.
     open_end: dt.datetime = dt.datetime(2100, 1, 1)
     # Daily calendar used for days past due and plan balances.

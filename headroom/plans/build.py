@@ -3,12 +3,15 @@
 :class:`CreditBuild` exposes every intermediate result as a lazily built
 DataFrame, so a job asks for what it needs and Spark plans only that part.
 Results reused by many later steps (the openings, the observations) are
-planned once and shared; the observations are checkpointed to the shared
-checkpoint folder so a lost executor does not recompute the default snapshot.
+planned once and stored as Parquet in the shared checkpoint folder, so a lost
+executor does not recompute them, later steps read only the columns they need,
+and Spark knows their size when it chooses a join.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,7 +21,10 @@ from headroom.params import DEFAULT_PARAMS, Params
 from headroom.plans import defaults as d
 from headroom.plans import exposure as x
 from headroom.plans import limits as lim
+from headroom.plans import portfolio as pf
+from headroom.plans import utilization as ut
 from headroom.sources import tracker
+from headroom.sources.sinks import store_step
 from headroom.sources.tables import Tables
 
 
@@ -30,9 +36,15 @@ class CreditBuild:
         self.params = params
         self.checkpoint = checkpoint
 
+    def as_of(self, cutoff: dt.date) -> CreditBuild:
+        """The same build with another last eligible day; the limit history does not depend on it and is shared."""
+        other = CreditBuild(self.t, replace(self.params, cutoff=cutoff), self.checkpoint)
+        other.stitched, other.openings = self.stitched, self.openings
+        return other
+
     def _materialise(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a result that many later steps read (no-op when disabled)."""
-        return df.checkpoint() if self.checkpoint else df
+        """Store a result that many later steps read (no-op when disabled)."""
+        return store_step(df) if self.checkpoint else df
 
     # --- limits ---------------------------------------------------------------------
     @cached_property
@@ -70,6 +82,20 @@ class CreditBuild:
     def increases(self) -> DataFrame:
         return lim.limit_increase_events(self.eff_intervals)
 
+    # --- portfolio --------------------------------------------------------------------
+    @cached_property
+    def inference_set(self) -> DataFrame:
+        return pf.inference_set(
+            self.lookup_intervals, self.snapshot, self.plan_products, self.t["daily_balances"], self.params
+        )
+
+    @cached_property
+    def months_at_risk(self) -> DataFrame:
+        return pf.months_at_risk(self.lookup_intervals, self.snapshot, self.params)
+
+    def snapshots_with_limit(self, customers: DataFrame) -> DataFrame:
+        return ut.snapshots_with_limit(self.t["daily_balances"], customers, self.lookup_intervals, self.params)
+
     # --- triggers ---------------------------------------------------------------------
     @cached_property
     def legacy_dunning(self) -> DataFrame:

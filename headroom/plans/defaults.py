@@ -175,8 +175,8 @@ def unique_spells(spells: DataFrame) -> DataFrame:
 def daily_days_past_due(spells: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """One days-past-due value per spell and calendar day whose end lies inside the spell.
 
-    A day counts when its last microsecond lies in ``[start, end]``; open
-    spells yield nothing. Expansion is a map-side generator clipped to the
+    A day counts when its last second lies in ``[start, end]``, so a spell's last
+    day does; open spells yield nothing. Expansion is a map-side generator clipped to the
     calendar, so no join or shuffle is needed.
     """
     closed = unique_spells(spells).filter(F.col("end_in_arrears").isNotNull())

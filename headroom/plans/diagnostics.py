@@ -2,8 +2,7 @@
 
 Sanity checks and distribution tables a modeller looks at before fitting:
 horizon profile, factor histogram and density, quality rules, slices,
-summaries by product and reason, and portfolio views of arrears and
-utilisation.
+summaries by product and reason, and portfolio views of arrears.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from headroom.functions.columns import elapsed_days, midnight, month_start, right_closed_bucket
 from headroom.functions.formatting import stringify
 from headroom.operators.distribution import approx_quantiles, bucket_counts, histogram, kernel_density
-from headroom.operators.temporal import asof_join
-from headroom.params import DPD_BUCKETS, HORIZON_BUCKETS, NO_CUSTOMER, REASON_LABELS, TRIGGERS
+from headroom.params import DPD_BUCKETS, HORIZON_BUCKETS, REASON_LABELS, TRIGGERS
 from headroom.plans.exposure import TRAINING_COLUMNS, selection_order
 
 QUALITY_RULES = (
@@ -267,39 +265,6 @@ def distinct_customers_in_arrears(spells: DataFrame, params) -> DataFrame:
     )
 
 
-def daily_utilization(
-    daily_balances: DataFrame, users: DataFrame, eff_intervals: DataFrame
-) -> DataFrame:
-    """Each daily snapshot of a known customer with the limit in force and the share drawn.
-
-    Snapshots are restricted to known customers first, without the placeholder id
-    that holds a large part of the table, then deduplicated with a two-phase
-    aggregate, then matched to the limit interval on ``(customer, year)``.
-    """
-    known = users.filter(F.col("id") != NO_CUSTOMER).select(F.col("id").alias("user_id"))
-    snapshots = daily_balances.filter((F.col("timeframe") == "day") & (F.col("user_id") != NO_CUSTOMER))
-    rows = snapshots.join(known, "user_id", "left_semi").distinct()
-    intervals = eff_intervals.select("user_id", "rev_timestamp", "lookup_end", F.col("limit").alias("_limit"))
-    span = daily_balances.agg(F.min(F.year("end_time")), F.max(F.year("end_time"))).first()
-    year_span = (span[0], span[1]) if span[0] is not None else (0, -1)
-    looked_up = asof_join(rows, intervals, "user_id", "end_time", how="left", year_span=year_span)
-    balance = F.col("outstanding_balance_eur").cast("double")
-    return looked_up.select(
-        "user_id",
-        F.to_date("end_time").alias("day"),
-        balance.alias("balance"),
-        F.col("_limit").alias("limit"),
-        F.when(F.col("_limit") != 0, F.try_divide(balance, F.col("_limit"))).cast("double").alias("utilization"),
-    )
-
-
-def utilization_quantiles(utilization: DataFrame) -> DataFrame:
-    rows = utilization.filter(F.col("utilization").isNotNull()).withColumn("month", month_start("day"))
-    return approx_quantiles(rows, "utilization", (0.5, 0.9), by="month", value_name="utilization_at_q").select(
-        "month", "q", "rows", "utilization_at_q"
-    )
-
-
 ATTRITION_STEPS = (
     "defaulted",
     "with_facility",

@@ -7,8 +7,8 @@ was drawn by default.
 
 The daily balance table is the largest input. It is only ever probed at a
 few days per observation, so it is first restricted to the probed
-``(customer, day)`` keys; when the key set is proven small it is broadcast and
-the daily table is filtered map-side without a shuffle.
+``(customer, day)`` keys. The keys are stored before that, so Spark knows their
+size: it broadcasts a small set and shuffles both sides for a large one.
 """
 
 from __future__ import annotations
@@ -176,8 +176,9 @@ def reference_dates(
 def daily_rows_for(
     daily_balances: DataFrame, keys: DataFrame, params: Params = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Daily (``timeframe = 'day'``) snapshots restricted to the probed ``(user_id, day)`` keys.
+    """Distinct daily (``timeframe = 'day'``) snapshots restricted to the probed ``(user_id, day)`` keys.
 
+    Repeated deliveries are removed after the restriction, when few rows are left.
     ``keys`` should be distinct and materialised: its first and last day bound
     ``end_time``, so files and row groups of other days are skipped.
     """
@@ -186,7 +187,8 @@ def daily_rows_for(
     if first is not None:
         end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
         daily = daily.filter((F.col("end_time") >= lit_ts(dt.datetime.combine(first, dt.time()))) & (F.col("end_time") < lit_ts(end)))
-    return daily.withColumn("day", F.to_date("end_time")).join(keys.select("user_id", "day"), ["user_id", "day"], "left_semi")
+    probed = daily.withColumn("day", F.to_date("end_time")).join(keys.select("user_id", "day"), ["user_id", "day"], "left_semi")
+    return probed.distinct()
 
 
 def position_at_reference(

@@ -8,28 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.functions.columns import clean_id, parse_date_text
+from headroom.sources.sinks import write_parquet
 
-TRACKER_COLUMNS = ["plan_id", "status", "user_id", "reason", "creation_date"]
+PLAN_COLUMNS = ["status", "user_id", "reason", "creation_date"]
+TRACKER_COLUMNS = ["plan_id", *PLAN_COLUMNS]
 
 # Spreadsheet headers of the tracker export and the column each becomes.
 TRACKER_HEADERS = {
     "Status": "status",
     "User ID": "user_id",
     "Reason (manually added, not 100% clear)": "reason",
-    "Created at": "creation_date",
+    "Created at": "created_text",
 }
 
 
-def parse_tracker(rows: DataFrame, text_col: str = "created_text") -> DataFrame:
-    """Tracker rows with a cleaned id and the parsed creation day (null when unparsable)."""
-    return rows.select(
-        "plan_id",
-        "status",
-        clean_id("user_id").alias("user_id"),
-        "reason",
-        F.col(text_col).alias("created_text"),
-        parse_date_text(text_col).cast("timestamp_ntz").alias("creation_date"),
-    )
+def parse_tracker(rows: DataFrame) -> DataFrame:
+    """Tracker rows with a cleaned id and the day that ``created_text`` names (null when it is no date)."""
+    return rows.withColumns({
+        "user_id": clean_id("user_id"), "creation_date": parse_date_text("created_text").cast("timestamp_ntz")
+    })
 
 
 def tracker_rows(repayment_plans: DataFrame) -> DataFrame:
@@ -52,38 +49,38 @@ class IngestReport:
     quarantined: int
 
 
+def _store(good: DataFrame, bad: DataFrame, out_path: str, quarantine_path: str) -> tuple[DataFrame, IngestReport]:
+    stored, set_aside = write_parquet(good, out_path), write_parquet(bad, quarantine_path)
+    return stored, IngestReport(out_path, quarantine_path, set_aside.count())
+
+
 def ingest_plan_tracker(parsed: DataFrame, out_path: str, quarantine_path: str) -> tuple[DataFrame, IngestReport]:
     """Store parsable tracker rows and set the rest aside with their raw text.
 
     Returns the stored rows (read back) and a report with the quarantine count.
     """
-    good = parsed_plans(parsed)
-    bad = quarantined_plans(parsed)
-    good.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    spark = parsed.sparkSession
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return spark.read.parquet(out_path), IngestReport(out_path, quarantine_path, quarantined)
+    return _store(parsed_plans(parsed), quarantined_plans(parsed), out_path, quarantine_path)
 
 
 def read_tracker_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The tracker spreadsheet export: drop the leading index column, rename the headers.
+    """The tracker's spreadsheet export as text: leading index column dropped, headers renamed.
+
+    Quoted fields may hold commas, quotes and line breaks. An empty field and an
+    empty text are both null.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
+    missing = TRACKER_HEADERS.keys() - set(raw.columns[1:])
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(sorted(missing))}")
+    return raw.select(*[F.nullif(F.col(f"`{header}`"), F.lit("")).alias(name) for header, name in TRACKER_HEADERS.items()])
+
+
+def import_tracker_csv(spark: SparkSession, path: str, out_path: str, quarantine_path: str) -> tuple[DataFrame, IngestReport]:
+    """Import the tracker's spreadsheet export: store dated records and set the others aside as they were written.
 
-    Quoted fields may hold commas, quotes and line breaks; every value is
-    read as text and dates are parsed later with :func:`parse_tracker`.
+    Equal records all stay: the export has no key to tell a repeat from a second plan.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    body = raw.drop(raw.columns[0])
-    renamed = body.withColumnsRenamed({k: v for k, v in TRACKER_HEADERS.items() if k in body.columns})
-    return renamed.withColumn("plan_id", F.xxhash64("user_id", "creation_date", "status"))
-
-
-def parse_tracker_csv(csv_rows: DataFrame) -> DataFrame:
-    """Parse an exported tracker (see :func:`read_tracker_csv`)."""
-    return parse_tracker(csv_rows.withColumnRenamed("creation_date", "created_text"))
+    raw = read_tracker_csv(spark, path)
+    dated = parse_tracker(raw).filter(F.col("creation_date").isNotNull()).select(*PLAN_COLUMNS)
+    undated = raw.filter(parse_date_text("created_text").isNull())
+    return _store(dated, undated, out_path, quarantine_path)

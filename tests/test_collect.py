@@ -5,8 +5,8 @@ import pytest
 from builders import tables, ts
 from headroom.operators.relational import first_per_key, merge_all
 from headroom.plans.build import CreditBuild
-from headroom.plans.collect import collect_and_store, query_names, run_query
-from headroom.sources.sinks import DatasetLayout
+from headroom.plans.collect import CUSTOMER_ENTRIES, collect_and_store, collect_query_files, query_names, run_query
+from headroom.sources.sinks import DatasetLayout, rebuild_table
 from pyspark.sql import functions as F
 
 
@@ -43,7 +43,7 @@ def test_run_query_resolves_modes_files_and_errors(spark, scratch_dir):
         f.write("SELECT COUNT(*) AS n FROM users")
     assert run_query(b, "user_count", sql_dir=scratch_dir).first()["n"] == 1
     assert query_names("training", scratch_dir) == ["ccf_training_set", "limit_timeline", "user_count"]
-    assert query_names("inference") == []
+    assert query_names("inference") == ["ccf_inference_set"]
 
 
 def test_collect_and_store_writes_raw_and_processed(spark, scratch_dir):
@@ -68,7 +68,35 @@ def test_collect_and_store_writes_raw_and_processed(spark, scratch_dir):
     for name in ("raw/ccf_training_set", "raw/limit_timeline", "processed/merged_data"):
         assert os.path.exists(os.path.join(scratch_dir, "training", name, "_SUCCESS"))
     with pytest.raises(ValueError):
-        collect_and_store(b, DatasetLayout(scratch_dir, "inference"))
+        collect_and_store(b, layout, names=[])
+
+
+def test_every_query_file_of_a_folder_takes_part(spark, scratch_dir):
+    t = tables(spark, users=[{"id": u, "user_created": ts("2015-01-01 00:00:00")} for u in ("u1", "u2")],
+               arrears_spells=[{"spell_id": i, "user_id": "u1", "start_in_arrears": ts("2024-01-01 00:00:00")} for i in (1, 1, 2)],
+               ledger_txns=[{"txn_id": 1, "ledger": "overdraft", "user_id": "u2", "type": "OD_WRITE_OFF", "booked_at": ts("2024-01-01 00:00:00")}])
+    folder, layout = os.path.join(scratch_dir, "sql"), DatasetLayout(scratch_dir, "training")
+    os.makedirs(folder)
+    with pytest.raises(FileNotFoundError):
+        collect_query_files(t, layout, folder)
+    for name in ("spells.sql", "write_offs.sql"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write((CUSTOMER_ENTRIES / name).read_text())
+    for name, text in (("customers.sql", "SELECT id AS user_id FROM users"), ("z.sql", "SELECT id AS user_id, 7 AS n FROM users"), ("notes.txt", "no query")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    merged = collect_query_files(t, layout, folder)
+    assert merged.columns == ["user_id", "entries_x", "entries_y", "n"]
+    assert sorted(map(tuple, merged.collect())) == [("u1", 2, None, 7), ("u2", None, 1, 7)]
+    assert os.path.exists(os.path.join(layout.raw("z"), "_SUCCESS")) and not os.path.exists(layout.raw("notes.txt"))
+
+
+def test_a_rebuilt_table_shows_new_rows_and_leaves_earlier_frames_readable(spark, scratch_dir):
+    first = rebuild_table(spark.range(3).toDF("n"), "rebuilt_numbers", f"{scratch_dir}/one")
+    rebuild_table(spark.range(5).toDF("n"), "rebuilt_numbers", f"{scratch_dir}/two's")
+    assert (first.count(), spark.table("rebuilt_numbers").count()) == (3, 5)
+    rebuild_table(spark.range(2).toDF("m"), "rebuilt_numbers", f"{scratch_dir}/three")
+    assert spark.table("rebuilt_numbers").columns == ["m"]
 
 
 def test_warehouse_reader_options():

@@ -104,9 +104,9 @@ def test_loan_write_offs_skip_reversals_and_cutoff_day_times(spark):
 def test_day_ninety_needs_the_spell_to_last_through_that_day(spark):
     spells = [
         {"spell_id": 1, "user_id": A, "start_in_arrears": ts("2024-01-01 00:00:00"),
-         "end_in_arrears": dt.datetime(2024, 3, 30, 23, 59, 59, 999999)},
+         "end_in_arrears": ts("2024-03-30 23:59:59")},
         {"spell_id": 2, "user_id": B, "start_in_arrears": ts("2024-01-01 00:00:00"),
-         "end_in_arrears": dt.datetime(2024, 3, 29, 23, 59, 59, 999999)},
+         "end_in_arrears": ts("2024-03-29 23:59:59")},
     ]
     b = build(spark, arrears_spells=spells)
     assert [(r["user_id"], r["dpd_90_date"]) for r in b.dpd.collect()] == [(A, d("2024-03-30"))]
@@ -116,6 +116,16 @@ def test_day_ninety_needs_the_spell_to_last_through_that_day(spark):
     assert daily.filter(f"user_id = '{B}'").count() == 89
 
 
+def test_every_day_of_a_spell_counts_the_last_one_too(spark):
+    spell = {"spell_id": 1, "user_id": A, "start_in_arrears": ts("2024-01-01 00:00:00"), "end_in_arrears": ts("2024-01-03 23:59:59")}
+    still_open = {**spell, "spell_id": 2, "end_in_arrears": None}
+    ends_early = {**spell, "spell_id": 3, "end_in_arrears": ts("2024-01-03 23:59:58")}
+    t = tables(spark, arrears_spells=[spell, spell, still_open, ends_early])
+    days = sorted((r["spell_id"], r["day"], r["dpd"]) for r in dflt.daily_days_past_due(t["arrears_spells"]).collect())
+    assert days == [(1, d("2024-01-01"), 1), (1, d("2024-01-02"), 2), (1, d("2024-01-03"), 3),
+                    (3, d("2024-01-01"), 1), (3, d("2024-01-02"), 2)]
+
+
 def test_insolvency_needs_respondent_and_both_dates_eligible(spark):
     parties = [
         {"party_id": 1, "garnishment_id": "g1", "customer_id": A, "type": "RESPONDENT",

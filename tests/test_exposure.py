@@ -82,6 +82,14 @@ def test_exposure_falls_back_to_the_day_before(spark, on_day, expected):
     assert [r["ead"] for r in b.exposures.collect()] == [expected]
 
 
+def test_a_snapshot_delivered_twice_gives_one_exposure(spark):
+    balances = [daily("2024-06-30", 700), daily("2024-06-30", 700)]
+    b = build(spark, [rev(1, "2020-01-10 09:00:00", 100000)], [reminder(1, "2024-06-30")], balances)
+    assert [r["ead"] for r in b.exposures.collect()] == [700.0]
+    b = build(spark, [rev(1, "2020-01-10 09:00:00", 100000)], [reminder(1, "2024-06-30")], [*balances, daily("2024-06-30", 800)])
+    assert sorted(r["ead"] for r in b.exposures.collect()) == [700.0, 800.0]
+
+
 def test_plans_choose_the_latest_and_one_after_default_counts_as_overdraft(spark):
     accounts = [
         {"encoded_key": "a" * 32, "account_type": "CURRENT_ACCOUNT", "user_id": U, "client_key": "c" * 32,

@@ -1,6 +1,7 @@
+import datetime as dt
 import random
 
-from headroom.plans.model import fit_ccf_model
+from headroom.plans.model import exposure_forecast, fit_ccf_model, fit_position_model, out_of_time_validation
 
 
 def test_model_beats_the_mean_and_stays_in_range(spark, scratch_dir):
@@ -22,3 +23,18 @@ def test_model_beats_the_mean_and_stays_in_range(spark, scratch_dir):
     assert len(preds) == sum(1 for r in rows if r[-1] <= 2)
     assert all(0.0 <= p["predicted_ccf"] <= 2.0 for p in preds)
     assert result.training_mse <= result.baseline_mse
+
+
+def test_later_defaults_do_not_influence_the_model_that_predicts_them(spark):
+    rnd = random.Random(12)
+    rows = [(f"u{i}", dt.date(2024, 9, 30) if i % 3 else dt.date(2024, 10, 1), 1000.0, b := float(rnd.randrange(0, 1000, 50)), b / 1000, b / 2000)
+            for i in range(90)]
+    schema = "user_id string, default_date date, limit double, balance double, avg_utilization_0m double, ccf double"
+    predict = lambda some: {r["user_id"]: (r["predicted_ccf"], r["baseline_ccf"]) for r in out_of_time_validation(
+        spark.createDataFrame(some, schema), dt.date(2024, 9, 30)).collect()}
+    every = predict(rows)
+    assert len(every) == 30 and {u: p for u, p in every.items() if u != "u0"} == predict(rows[1:])
+    assert not predict([r for r in rows if r[1].month == 10])
+    model = fit_position_model(spark.createDataFrame(rows, schema))
+    forecast = exposure_forecast(model, spark.createDataFrame(rows, schema)).collect()
+    assert all(r["predicted_ead"] >= r["balance"] and 0 <= r["predicted_ccf"] <= 2 for r in forecast)

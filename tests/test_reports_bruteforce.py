@@ -10,6 +10,7 @@ import pytest
 
 from headroom import jobs
 from headroom.plans import diagnostics as diag
+from headroom.plans import utilization as ut
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,7 @@ def test_utilization_quantiles_are_within_rank_error(spark, data_root):
     by_month = {}
     for r in util:
         by_month.setdefault(r["day"].replace(day=1), []).append(r["utilization"])
-    out = diag.utilization_quantiles(jobs.daily_utilization(spark, data_dir)).collect()
+    out = ut.utilization_quantiles(jobs.daily_utilization(spark, data_dir)).collect()
     assert {r["month"] for r in out} == set(by_month)
     for r in out:
         vals = by_month[r["month"]]

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 from builders import frame
-from headroom.sources.tracker import ingest_plan_tracker, parse_tracker_csv, read_tracker_csv, tracker_rows
+from headroom.sources.tracker import import_tracker_csv, ingest_plan_tracker, tracker_rows
 
 
 def test_tracker_rows_are_cleaned_parsed_and_quarantined(spark, scratch_dir):
@@ -27,13 +27,15 @@ def test_tracker_rows_are_cleaned_parsed_and_quarantined(spark, scratch_dir):
 
 
 def test_tracker_csv_export(spark, scratch_dir):
-    # a made-up spreadsheet export with an index column and a quoted multi-line reason
-    path = os.path.join(scratch_dir, "tracker.csv")
-    with open(path, "w", encoding="utf-8") as f:
-        f.write('idx,Status,User ID,"Reason (manually added, not 100% clear)",Created at\n')
-        f.write('0,active, U-1 ,"called, agreed\non phone",03/04/2024\n')
-        f.write("1,done,u-2,,bad\n")
-    rows = {r["user_id"]: r for r in parse_tracker_csv(read_tracker_csv(spark, path)).collect()}
-    assert rows["u-1"]["creation_date"] == dt.datetime(2024, 4, 3)
-    assert rows["u-1"]["reason"] == "called, agreed\non phone"
-    assert rows["u-2"]["creation_date"] is None
+    # a made-up spreadsheet export with an index column, quotes, a line break and an equal record
+    path, good, bad = (os.path.join(scratch_dir, name) for name in ("tracker.csv", "good", "bad"))
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(',Status,User ID,"Reason (manually added, not 100% clear)",Created at\n')
+        f.write('0,active,"\t U-1\n","called, ""agreed""\r\non phone ",03/04/2024\n' * 2)
+        f.write('1,"",u-2,,\n2,done, u-3 ,x,31/02/2024\n3,"",u-4,,2024-01-02\n')
+    stored, report = import_tracker_csv(spark, path, good, bad)
+    yes = ("active", "u-1", 'called, "agreed"\r\non phone ', dt.datetime(2024, 4, 3))
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted([yes, yes, (None, "u-4", None, dt.datetime(2024, 1, 2))], key=str)
+    assert report.quarantined == 2
+    aside = {(r["status"], r["user_id"], r["created_text"]) for r in spark.read.parquet(bad).collect()}
+    assert aside == {(None, "u-2", None), ("done", " u-3 ", "31/02/2024")}
