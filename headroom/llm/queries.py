@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm.attribution import attribute_tokens
+from headroom.llm.audit import audit_filters
 from headroom.llm.cotraining import score_quality
+from headroom.llm.language import fit_languages, identify_languages
 from headroom.llm.mixing import mix_sources, words_taken
 from headroom.llm.neardup import near_duplicates
 from headroom.llm.packing import pack_documents
@@ -27,6 +29,11 @@ def known_good(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
 
 
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five surface filters remove in each of their 120 orders, by language."""
+    return audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
 def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface statistics of every document and whether it passes them and its language's perplexity band."""
     return quality_rules(documents(spark, data_dir), known_good(spark, data_dir)).drop("row_key")
@@ -57,9 +64,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def fold(folds: int, number: int) -> Column:
+    """Whether a document belongs to one of so many parts, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == number, F.lit(False))
+
+
 def held_out() -> Column:
-    """A fifth of all documents, by a checksum of their id, that nothing learns from by its label."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    """A fifth of all documents that nothing learns from by its label."""
+    return fold(5, 0)
+
+
+def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeliest language of each document, learnt from the named languages of two thirds of them."""
+    docs, tested = documents(spark, data_dir), fold(3, 1)
+    return identify_languages(docs, fit_languages(docs.where(~tested)), ["doc_id", tested.alias("held_out")])
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

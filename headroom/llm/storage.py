@@ -27,11 +27,11 @@ class Scratch:
         self.root = f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
         self._paths: dict[int, str] = {}
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return a frame that reads the written rows."""
+    def store(self, df: DataFrame, *partitions: str) -> DataFrame:
+        """Write ``df``, in a folder for each value of the given columns, and return a frame that reads the written rows."""
         path = f"{self.root}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
         schema = df.schema
-        df.write.parquet(path)
+        df.write.partitionBy(*partitions).parquet(path)
         stored = self.spark.read.schema(schema).parquet(path)
         self._paths[id(stored)] = path
         return stored
