@@ -22,11 +22,11 @@ LOSSES = ("good", "toxic")
 COUNTS = ("removed", *(f"{x}_lost" for x in LOSSES))
 
 
-def surface_failures(text: Column, repeated: Column) -> dict[str, Column]:
-    """Failure conditions of the usual surface filters, by letter.
+def surface_failures(text: Column) -> dict[str, Column]:
+    """Failure conditions of surface filters that look at one text alone, by letter.
 
     A: under 100 words; B: fewer than 80% of the words are distinct; C: over 10% of the
-    characters are capital letters A to Z; D: holds one of ``#$%&*|``; E: ``repeated``.
+    characters are capital letters A to Z; D: holds one of ``#$%&*|``.
     """
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
@@ -35,34 +35,34 @@ def surface_failures(text: Column, repeated: Column) -> dict[str, Column]:
         "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
         "C": 100 * capitals > 10 * F.length(text),
         "D": text.rlike(r"[#$%&*|]"),
-        "E": repeated,
     }
 
 
-def with_repeats(documents: DataFrame) -> DataFrame:
-    """Add ``_repeated``: whether a smaller ``doc_id`` has the same text; a null id counts as the largest.
+def with_repeats(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a smaller ``doc_id`` has the same text; a null id counts as the largest.
 
-    Texts are compared by their SHA-256. The smallest id of each is found with a
+    Texts are known by their SHA-256 in ``_digest``. The smallest id of each is found with a
     partial aggregation, so copies of one text are spread over all tasks.
     """
-    rows = documents.withColumn("_digest", F.unhex(F.sha2("text", 256)))
     first = rows.groupBy(F.col("_digest").alias("_text")).agg(F.min("doc_id").alias("_first"))
     later = F.coalesce(F.col("_first") < F.col("doc_id"), F.col("doc_id").isNull() & F.col("_first").isNotNull())
-    return rows.join(first, F.col("_digest") == F.col("_text")).withColumn("_repeated", later).drop("_text", "_first")
+    return rows.join(first, F.col("_digest") == F.col("_text")).withColumn(name, later).drop("_digest", "_text", "_first")
 
 
 def store_failures(documents: DataFrame, labels: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """One id table for each filter, written in one pass, and the number of documents of each part.
 
-    The tables share a folder, one partition (``filter``) each. A document is known by its id and
+    E, the repeated text, is the only filter that compares documents; no text is shuffled for
+    it. The tables share a folder, one partition (``filter``) each. A document is known by its id and
     a checksum of its text, so rows that share an id stay apart.
     """
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("part"))
-    failures = surface_failures(F.col("text"), F.col("_repeated"))
-    failing = F.filter(F.array(*[F.when(fails, F.lit(name)) for name, fails in failures.items()]), lambda x: x.isNotNull())
-    rows = with_repeats(docs).select(
-        "part", "doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), failing.alias("failing"))
-    judged = scratch.store(rows)
+    failures = surface_failures(F.col("text"))
+    rows = with_repeats(docs.select(
+        "part", "doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"),
+        F.unhex(F.sha2("text", 256)).alias("_digest"), *[fails.alias(name) for name, fails in failures.items()]), "E")
+    failing = F.filter(F.array(*[F.when(F.col(name), F.lit(name)) for name in (*failures, "E")]), lambda x: x.isNotNull())
+    judged = scratch.store(rows.select("part", "doc_id", "document", failing.alias("failing")))
     sides = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(
         F.max(F.coalesce((F.col("quality") == 1).cast("int"), F.lit(0))).alias("good"),
         F.max(F.coalesce((F.col("toxic") == 1).cast("int"), F.lit(0))).alias("toxic"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from headroom.llm import words as w
 from headroom.llm.order import running_total
 from headroom.llm.storage import Scratch
 
+SLICE_BYTES = tokens.SLICE_BYTES // 2  # a task of the packing stage holds less at once
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -32,7 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, d
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(tokenizer)
-        for batch in w.slices(batches, "text", tokens.SLICE_BYTES):
+        for batch in w.slices(batches, "text", SLICE_BYTES):
             ids, rows = encoder.encode(batch.column("text"))
             n_rows = len(rows) - 1
             ids = np.insert(ids, rows[1:], end_id).astype("<u4")
@@ -52,8 +54,38 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, d
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, f"doc_id {kind}, {PIECE_COLUMNS}")
 
 
+@lru_cache(maxsize=64)
+def reachable(lengths: int, space: int) -> list[int]:
+    """Totals up to ``space`` that 0, 1, 2, ... pieces can have; sets of numbers are bits of an integer."""
+    sizes = [k for k in range(1, space + 1) if lengths >> k & 1]
+    sums, within = [1], (2 << space) - 1
+    while sums[-1]:
+        sums.append(reduce(int.__or__, (sums[-1] << k for k in sizes), 0) & within)
+    return sums[:-1]
+
+
+def many_pieces(counts: np.ndarray, total: int, space: int) -> tuple[int, ...]:
+    """The fewest of the lengths left, three or more, that sum to ``total``; none if that fails.
+
+    Of the lengths that fit, the one most pieces have is taken each time, so that no length is left over at the end.
+    """
+    sizes = [int(k) for k in np.flatnonzero(counts[: space + 1])]
+    sums = reachable(sum(1 << k for k in sizes), space)
+    pieces = next((m for m in range(3, len(sums)) if sums[m] >> total & 1), 0)
+    chosen: list[int] = []
+    while pieces:
+        pieces -= 1
+        fit = [k for k in sizes if k <= total and sums[pieces] >> (total - k) & 1 and chosen.count(k) < counts[k]]
+        if not fit:
+            return ()
+        size = max(fit, key=lambda k: (counts[k] / (chosen.count(k) + 1), k))
+        chosen.append(size)
+        total -= size
+    return tuple(chosen)
+
+
 def fillings(counts: np.ndarray, space: int, most_waste: int) -> Iterator[tuple[int, ...]]:
-    """Undominated ways to fill ``space`` with one to three of the lengths left, least waste first.
+    """Undominated ways to fill ``space`` with the lengths left, least waste first and then fewest pieces.
 
     A filling is dominated if another puts one length where it puts several that
     sum to no more: the single length leaves the small ones for later.
@@ -77,6 +109,9 @@ def fillings(counts: np.ndarray, space: int, most_waste: int) -> Iterator[tuple[
             if len(b):
                 yield int(a), int(b[-1]), int(rest - b[-1])
                 break
+        else:
+            if filling := many_pieces(counts, total, space):
+                yield filling
 
 
 def best_fit(counts: np.ndarray, space: int) -> tuple[int, ...]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 from functools import cache
-from itertools import chain, repeat
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,12 @@ def load(path: str):
 
 
 class Encoder:
-    """Encodes texts with one tokenizer and remembers the ids of recent pieces."""
+    """Encodes texts with one tokenizer and remembers the ids of recent pieces.
+
+    Pieces are not kept themselves but known by a 64-bit hash and a checksum, in sorted
+    arrays: some 30 bytes each with their ids. Should two pieces ever share a hash, the
+    texts that hold them are encoded whole.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = load(path)
@@ -55,30 +61,48 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.starts = np.zeros(1, np.int64)  # piece i has ids[starts[i]:starts[i + 1]]
+        self.hashes = np.zeros(0, np.int64)  # ascending
+        self.checks = np.zeros(0, np.uint32)
+        self.places = np.zeros(0, np.int32)  # of each known piece among the starts
+        self.starts = np.zeros(1, np.int64)  # the piece at place i has ids[starts[i]:starts[i + 1]]
         self.ids = np.zeros(0, np.uint32)
 
-    def _places(self, pieces: list[bytes]) -> np.ndarray:
-        """Place of each distinct piece among the remembered ones; encodes those not seen before."""
-        places = np.fromiter(map(self.places.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(places < 0)
-        if self.places and len(self.places) + len(new) > MEMO_PIECES:
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each has."""
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at: at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash stands among the known ones; -1 if it does not."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+    def _places(self, pieces: list[bytes]) -> np.ndarray | None:
+        """Place of each distinct piece among the remembered ones, after encoding new ones; null if hashes clash."""
+        hashes = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        checks = np.fromiter(map(crc32, pieces), np.uint32, len(pieces))
+        at = self._find(hashes)
+        new = np.flatnonzero(at < 0)
+        if len(self.hashes) and len(self.hashes) + len(new) > MEMO_PIECES:
             self._forget()
-            return self._places(pieces)
+            new = np.arange(len(pieces))
         if len(new):
-            missing = [pieces[i] for i in new]
-            ids, lengths = [], []
-            for at in range(0, len(missing), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
-                texts = [p.decode() for p in missing[at: at + ENCODED_AT_ONCE]]
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                lengths += map(len, found)
-                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            places[new] = np.arange(len(self.places), len(self.places) + len(new))
-            self.places.update(zip(missing, places[new].tolist()))
+            ids, lengths = self._encode([pieces[i].decode() for i in new])
+            order = np.argsort(hashes[new])
+            to = np.searchsorted(self.hashes, hashes[new[order]])
+            self.places = np.insert(self.places, to, order.astype(np.int32) + len(self.places))
+            self.checks = np.insert(self.checks, to, checks[new[order]])
+            self.hashes = np.insert(self.hashes, to, hashes[new[order]])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, *ids])
-        return places
+            self.ids = np.concatenate([self.ids, ids])
+            at = self._find(hashes)
+        return self.places[at] if (self.checks[at] == checks).all() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text's ids start (one more entry than texts)."""
@@ -97,8 +121,11 @@ class Encoder:
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        which = coded.indices.to_numpy()
-        places = self._places(coded.dictionary.to_pylist())[which]
+        places = self._places(coded.dictionary.to_pylist())
+        if places is None:
+            ids, counts = self._encode(texts.fill_null("").to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(counts)])
+        places = places[coded.indices.to_numpy()]
         counts = self.starts[places + 1] - self.starts[places]
         before = np.concatenate([[0], np.cumsum(counts)])
         return self.ids[w.runs(self.starts[places], counts)], before[np.searchsorted(cuts, t.rows)]

@@ -9,7 +9,6 @@ step is a vector operation over the bytes of many documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +33,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-@cache
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``base`` and of its inverse modulo 2**64."""
-    both = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(size, b, np.uint64)
-        p[0] = 1
-        both.append(np.cumprod(p, dtype=np.uint64))
-    return both[0], both[1]
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(12, int(n).bit_length()))
+    """At least ``n`` powers of ``base`` and of its inverse modulo 2**64; only the longest tables asked for are kept."""
+    if base not in _powers or len(_powers[base][0]) < n:
+        both = []
+        for b in (base, pow(base, -1, 1 << 64)):
+            p = np.full(1 << max(12, int(n).bit_length()), b, np.uint64)
+            p[0] = 1
+            both.append(np.cumprod(p, dtype=np.uint64))
+        _powers[base] = both[0], both[1]
+    return _powers[base]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from headroom.llm import attribution, cotraining, mixing, neardup, packing, perplexity, substrings, tokenfiles, toxicity, vectors
+from headroom.llm import attribution, cotraining, mixing, neardup, packing, perplexity, substrings, tokenfiles, tokens, toxicity, vectors
 from headroom.llm.queries import held_out, perplexity_rules
 from headroom.llm.storage import Scratch
 from headroom.llm.tokens import tokenizer_path
@@ -134,6 +134,30 @@ def test_pieces_fill_sequences_without_gaps_and_hold_the_documents_ids(docs, row
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 2048) + 1
 
 
+def test_short_pieces_fill_sequences_too():
+    """Five to ten pieces make a sequence here, so pairs and triples alone cannot fill one."""
+    counts = np.zeros(2049, np.int64)
+    counts[200:401] = 100
+    used, size = np.zeros_like(counts), 0
+    for pattern, times in packing.complete_bins(counts, 2048):
+        assert sum(pattern) <= 2048
+        np.add.at(used, list(pattern), times)
+        size += times
+    assert (used == counts).all() and size * 2048 <= 1.005 * (counts * np.arange(2049)).sum()
+
+
+def test_pieces_that_share_a_hash_still_get_their_own_ids(monkeypatch):
+    import pyarrow as pa
+
+    texts = ["one two three, four", None, "two five"]
+    path = tokenizer_path("byte_bpe_50k.json")
+    expected = [i for t in texts for i in Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids]
+    assert tokens.Encoder(path).encode(pa.array(texts))[0].tolist() == expected
+    monkeypatch.setattr(tokens, "hash", lambda piece: 7, raising=False)
+    ids, starts = tokens.Encoder(path).encode(pa.array(texts))
+    assert ids.tolist() == expected and starts[1] == starts[2]
+
+
 def test_token_files_give_back_every_document_in_order(docs, rows):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     index = tokenfiles.write_token_files(docs, tokenizer_path("word_bpe_49k.json"), sequence_length=64)
