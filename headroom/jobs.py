@@ -446,7 +446,7 @@ def default_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events = table_stream(spark, data_dir, "dunning_log", b.t["dunning_log"].schema)
     query, maintainer = maintain_default_snapshot(b, events, f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
-    return maintainer.snapshot.read(spark).select(*d.SNAPSHOT_COLUMNS)
+    return maintainer.snapshot(spark).select(*d.SNAPSHOT_COLUMNS)
 
 
 def limit_timeline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +460,7 @@ def limit_timeline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         revisions, b.t["legacy_limits"], b.t["users"], f"{root}/state", f"{root}/checkpoint", b.params
     )
     query.awaitTermination()
-    return maintainer.timeline.read(spark).select(*lim.TIMELINE_COLUMNS)
+    return maintainer.timeline(spark).select(*lim.TIMELINE_COLUMNS)
 
 
 # --- collection, named queries and the model ---------------------------------------------------

@@ -109,8 +109,6 @@ class Params:
     overrides: tuple = field(default_factory=tuple)
     # Customers left out of the training set.
     exclusions: tuple = field(default_factory=tuple)
-    # Versions after which an incrementally maintained table is written as a whole again.
-    compact_every: int = 20
 
 
 DEFAULT_PARAMS = Params()

@@ -8,21 +8,23 @@
   stored timeline instead of rebuilding it.
 
 All three checkpoint their progress in the given checkpoint folder and
-resume after a stop without losing or double-applying input: each applies
-idempotent updates per micro-batch (see :mod:`headroom.streaming.versions`).
+resume after a stop without losing or double-applying input. They only ever
+append; an aggregation over what was appended gives the current rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headroom.params import DEFAULT_PARAMS, TRIGGERS, Params
+from headroom.params import DEFAULT_PARAMS, Params
 from headroom.plans import defaults as d
 from headroom.plans import limits as lim
 from headroom.plans.build import CreditBuild
-from headroom.streaming.versions import VersionedTable
+from headroom.sources.sinks import store_step
 
 TIMELINE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -38,11 +40,7 @@ TRIGGER_SCHEMA = T.StructType([
     T.StructField("trigger", T.StringType()),
     T.StructField("event_date", T.DateType()),
 ])
-SNAPSHOT_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.StringType())]
-    + [T.StructField(c, T.DateType()) for c in [t[0] for t in TRIGGERS] + ["internal_default_date", "default_date"]]
-    + [T.StructField("default_reason", T.StringType())]
-)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -65,91 +63,63 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 def dedupe_event_stream(events: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Append each ``entry_id`` once to ``output_path``, however late it first arrives.
 
-    Every micro-batch leaves out the ids that earlier ones stored and goes to a
-    folder of its own (``_batch=<number>``), which a repeated attempt replaces.
+    There is no watermark, so the ids seen stay in the stream's state for good;
+    RocksDB keeps that state on disk, spread over the executors.
     """
-    schema = events.schema
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["entry_id"])
-        if batch_id:
-            stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])).option("basePath", output_path).parquet(output_path)
-            seen = stored.filter(F.col("_batch") < batch_id).select("entry_id")
-            fresh = fresh.join(seen, "entry_id", "left_anti").select(*schema.fieldNames())
-        fresh.write.mode("overwrite").parquet(f"{output_path}/_batch={batch_id}")
-
-    return _run(events.writeStream.foreachBatch(append), checkpoint, available_now)
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    unique = events.dropDuplicates(["entry_id"])
+    return _run(unique.writeStream.format("parquet").option("path", output_path), checkpoint, available_now)
 
 
 # --- default snapshot ---------------------------------------------------------------------
 
 class SnapshotMaintainer:
-    """Upserts the default snapshot from micro-batches of the collection log.
+    """Keeps the default snapshot current from a stream of the collection log.
 
-    State: the earliest eligible date per customer and collection trigger,
-    and the snapshot itself. Trigger dates from
-    the static sources are computed once when the stream starts.
+    The stream appends the eligible trigger dates of arriving events. A customer's
+    snapshot row follows from the earliest date of each trigger, so late and
+    repeated deliveries need no special treatment. Trigger dates from the static
+    sources are computed once when the stream starts.
     """
 
-    def __init__(self, build: CreditBuild, state_root: str, params: Params = DEFAULT_PARAMS):
+    def __init__(self, build: CreditBuild, state_root: str):
         self.b = build
-        self.params = params
-        self.state = VersionedTable(f"{state_root}/collection_triggers", "user_id", TRIGGER_SCHEMA, params.compact_every)
-        self.snapshot = VersionedTable(f"{state_root}/default_snapshot", "user_id", SNAPSHOT_SCHEMA, params.compact_every)
-        self.openings = build.openings.checkpoint()
+        self.path = f"{state_root}/collection_triggers"
         static = {k: v for k, v in build.per_trigger().items() if k in (
             "write_off_date", "dpd_90_date", "insolvency_date", "schufa_insolvency_date", "crif_insolvency_date")}
-        self.static_events = d.trigger_events(static).select("user_id", "trigger", "event_date").checkpoint()
-
-    def initialise(self, spark: SparkSession) -> None:
-        if self.state.exists(spark) and self.snapshot.exists(spark):
-            return
-        self.state.create(spark.createDataFrame([], TRIGGER_SCHEMA))
-        self.snapshot.create(d.default_snapshot(self.static_events.withColumn("tier", F.lit(None))))
-
-    def collection_events(self, batch: DataFrame) -> DataFrame:
-        """Eligible collection trigger dates (earliest per customer and trigger) in a batch."""
-        candidates = d.collection_candidates(
-            batch.dropDuplicates(["entry_id"]), self.b.t["accounts"], self.b.t["users"], self.params
-        )
-        eligible = d.gate_eligible(candidates, self.openings, "event_date", self.params)
-        return eligible.groupBy("user_id", "trigger").agg(F.min("event_date").alias("event_date"))
+        self.static_events = store_step(d.trigger_events(static).select("user_id", "trigger", "event_date"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = self.collection_events(batch).checkpoint()
-        changed = fresh.select("user_id").distinct()
-        if changed.isEmpty():
-            return
-        merged = (
-            self.state.read(spark, changed)
-            .unionByName(fresh)
-            .groupBy("user_id", "trigger")
-            .agg(F.min("event_date").alias("event_date"))
-        )
-        self.state.replace_keys(changed, merged)
-        events = (
-            self.state.read(spark, changed)
-            .unionByName(self.static_events.join(changed, "user_id", "left_semi"))
-        )
-        self.snapshot.replace_keys(changed, d.default_snapshot(events))
+    def collection_events(self, events: DataFrame) -> DataFrame:
+        """Eligible collection trigger dates of a batch or a stream of events."""
+        candidates = d.collection_candidates(events, self.b.t["accounts"], self.b.t["users"], self.b.params)
+        eligible = d.gate_eligible(candidates, self.b.openings, "event_date", self.b.params)
+        return eligible.select("user_id", "trigger", "event_date")
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The snapshot after all events processed so far."""
+        arrived = spark.read.schema(TRIGGER_SCHEMA).parquet(self.path)
+        return d.default_snapshot(self.static_events.unionByName(arrived))
 
 
 def maintain_default_snapshot(
     build: CreditBuild, events: DataFrame, state_root: str, checkpoint: str, available_now: bool = True
 ):
-    """Start the stream that keeps ``state_root/default_snapshot`` equal to the batch snapshot."""
-    maintainer = SnapshotMaintainer(build, state_root, build.params)
-    maintainer.initialise(events.sparkSession)
-    query = _run(events.writeStream.foreachBatch(maintainer.apply), checkpoint, available_now)
-    return query, maintainer
+    """Start the stream that keeps the maintainer's ``snapshot`` equal to the batch snapshot."""
+    maintainer = SnapshotMaintainer(build, state_root)
+    writer = maintainer.collection_events(events).writeStream.format("parquet").option("path", maintainer.path)
+    return _run(writer, checkpoint, available_now), maintainer
 
 
 # --- limit timeline -------------------------------------------------------------------------
 
 class TimelineMaintainer:
-    """Merges arriving limit revisions into the stored timeline, customer by customer."""
+    """Merges arriving limit revisions into the stored timeline, customer by customer.
+
+    Each micro-batch appends its revisions, then the new timelines of the customers
+    they belong to, and last the ids of these customers. All carry the mark of
+    their merge. A customer's current rows are those of the last merge that
+    names the customer, so a merge that stopped half-way has no effect.
+    """
 
     def __init__(
         self, legacy_limits: DataFrame, users: DataFrame, state_root: str, revision_schema: T.StructType,
@@ -158,40 +128,35 @@ class TimelineMaintainer:
         self.params = params
         self.legacy = legacy_limits
         self.users = users
-        self.revisions = VersionedTable(f"{state_root}/current_revisions", "user_id", revision_schema, params.compact_every)
-        self.timeline = VersionedTable(f"{state_root}/limit_timeline", "user_id", TIMELINE_SCHEMA, params.compact_every)
-
-    def initialise(self, spark: SparkSession) -> None:
-        if self.revisions.exists(spark) and self.timeline.exists(spark):
-            return
-        self.revisions.create(spark.createDataFrame([], self.revisions.schema))
-        self.timeline.create(spark.createDataFrame([], TIMELINE_SCHEMA))
+        self.revision_schema = revision_schema
+        self.revisions, self.rows, self.merged = (
+            f"{state_root}/{name}" for name in ("current_revisions", "limit_timeline", "merged_customers"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["revision_id"]).checkpoint()
-        changed = fresh.select("user_id").distinct()
-        if changed.isEmpty():
-            return
-        revisions = (
-            self.revisions.read(spark, changed)
-            .unionByName(fresh)
-            .dropDuplicates(["revision_id"])
-        )
-        self.revisions.replace_keys(changed, revisions)
-        current = self.revisions.read(spark, changed)
+        spark, merge = batch.sparkSession, F.lit(f"{batch_id:012d}-{uuid.uuid4().hex}").alias("merge")
+        batch.write.mode("append").parquet(self.revisions)
+        changed = store_step(batch.select("user_id").filter(F.col("user_id").isNotNull()).distinct())
+        current = (spark.read.schema(self.revision_schema).parquet(self.revisions)
+                   .join(changed, "user_id", "left_semi").dropDuplicates(["revision_id"]))
         owners = self.users.join(changed.select(F.col("user_id").alias("id")), "id", "left_semi")
         stitched = lim.stitch_histories(current, self.legacy, owners)
-        rows = lim.limit_timeline(lim.build_intervals(stitched, self.params), self.params)
-        self.timeline.replace_keys(changed, rows)
+        timeline = lim.limit_timeline(lim.build_intervals(stitched, self.params), self.params)
+        timeline.select(*TIMELINE_SCHEMA.fieldNames(), merge).write.mode("append").parquet(self.rows)
+        changed.select("user_id", merge).write.mode("append").parquet(self.merged)
+
+    def timeline(self, spark: SparkSession) -> DataFrame:
+        """The timeline after all revisions merged so far."""
+        mark = T.StructField("merge", T.StringType())
+        merged = spark.read.schema(T.StructType([TIMELINE_SCHEMA["user_id"], mark])).parquet(self.merged)
+        last = merged.groupBy("user_id").agg(F.max("merge").alias("merge"))
+        rows = spark.read.schema(T.StructType([*TIMELINE_SCHEMA.fields, mark])).parquet(self.rows)
+        return rows.join(last, ["user_id", "merge"], "left_semi").drop("merge")
 
 
 def maintain_limit_timeline(
     revisions: DataFrame, legacy_limits: DataFrame, users: DataFrame, state_root: str, checkpoint: str,
     params: Params = DEFAULT_PARAMS, available_now: bool = True,
 ):
-    """Start the stream that keeps ``state_root/limit_timeline`` equal to the batch timeline."""
+    """Start the stream that keeps the maintainer's ``timeline`` equal to the batch timeline."""
     maintainer = TimelineMaintainer(legacy_limits, users, state_root, revisions.schema, params)
-    maintainer.initialise(revisions.sparkSession)
-    query = _run(revisions.writeStream.foreachBatch(maintainer.apply), checkpoint, available_now)
-    return query, maintainer
+    return _run(revisions.writeStream.foreachBatch(maintainer.apply), checkpoint, available_now), maintainer

@@ -9,8 +9,7 @@ from headroom.plans import defaults as dflt
 from headroom.plans import limits as lim
 from headroom.plans.build import CreditBuild
 from headroom.sources.tables import SNAPSHOT_TABLES, load_tables
-from headroom.streaming.jobs import dedupe_event_stream, maintain_default_snapshot, maintain_limit_timeline
-from headroom.streaming.versions import VersionedTable
+from headroom.streaming.jobs import TimelineMaintainer, dedupe_event_stream, maintain_default_snapshot, maintain_limit_timeline
 
 
 def split_into_arrivals(source: str, folder: str, parts: int = 3, repeat_every: int = 5) -> None:
@@ -59,11 +58,11 @@ def test_snapshot_stream_equals_batch_snapshot(spark, data_root, scratch_dir):
     query, maintainer = maintain_default_snapshot(build, events, state, ck)
     query.awaitTermination()
     cols = dflt.SNAPSHOT_COLUMNS
-    assert rows_of(maintainer.snapshot.read(spark), cols) == rows_of(build.snapshot, cols)
+    assert rows_of(maintainer.snapshot(spark), cols) == rows_of(build.snapshot, cols)
     # resume: the next run starts from the checkpoint and keeps the same table
     query, maintainer = maintain_default_snapshot(build, stream_of(spark, arrivals, build.t["dunning_log"].schema), state, ck)
     query.awaitTermination()
-    assert rows_of(maintainer.snapshot.read(spark), cols) == rows_of(build.snapshot, cols)
+    assert rows_of(maintainer.snapshot(spark), cols) == rows_of(build.snapshot, cols)
 
 
 def test_timeline_upsert_equals_batch_timeline(spark, data_root, scratch_dir):
@@ -78,7 +77,7 @@ def test_timeline_upsert_equals_batch_timeline(spark, data_root, scratch_dir):
     query.awaitTermination()
     expected = CreditBuild(t).timeline
     cols = lim.TIMELINE_COLUMNS
-    assert rows_of(maintainer.timeline.read(spark), cols) == rows_of(expected, cols)
+    assert rows_of(maintainer.timeline(spark), cols) == rows_of(expected, cols)
 
 
 def test_dedupe_stream_keeps_first_deliveries_that_arrive_years_late(spark, data_root, scratch_dir):
@@ -94,51 +93,32 @@ def test_dedupe_stream_keeps_first_deliveries_that_arrive_years_late(spark, data
     assert sorted(ids) == sorted(set(table.column("entry_id").to_pylist()))
 
 
-def files_of(folder):
-    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(folder) for f in names}
-
-
-def test_versioned_table_replaces_keys_and_never_touches_stored_files(spark, scratch_dir):
-    schema = spark.createDataFrame([], "k string, v int").schema
-    table = VersionedTable(os.path.join(scratch_dir, "t"), "k", schema, compact_every=3)
-    assert not table.exists(spark)
-    rows = lambda *r: spark.createDataFrame(list(r), schema)
-    content = lambda df: sorted(map(tuple, df.collect()))
-    table.create(rows(("a", 1), ("a", 2), ("b", 3), ("c", None)))
-    first, before = table.read(spark), files_of(table.path)
-    table.replace_keys(rows(("a", 0), ("b", 0), (None, 0)), rows(("a", 9), ("a", 9)))  # b has no rows any more
-    assert content(table.read(spark)) == [("a", 9), ("a", 9), ("c", None)]
-    assert content(table.read(spark, rows(("a", 0), ("b", 0)))) == [("a", 9), ("a", 9)]
-    for v in range(5):  # passes a compaction
-        table.replace_keys(rows(("d", 0)), rows(("d", v)))
-        assert content(table.read(spark)) == [("a", 9), ("a", 9), ("c", None), ("d", v)]
-    assert before.items() <= files_of(table.path).items()
-    assert content(first.filter("k = 'b'")) == [("b", 3)]
-
-
-def test_snapshot_stream_recovers_from_a_stop_between_its_tables(spark, data_root, scratch_dir, monkeypatch):
+def test_timeline_upsert_recovers_from_a_stop_within_a_merge(spark, data_root, scratch_dir, monkeypatch):
     data_dir = os.path.join(data_root, "sf0.001")
     arrivals = os.path.join(scratch_dir, "arrivals")
-    split_into_arrivals(os.path.join(data_dir, "dunning_log.parquet"), arrivals, parts=2)
-    build = CreditBuild(load_tables(spark, data_dir, SNAPSHOT_TABLES))
-    state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
-    schema, write = build.t["dunning_log"].schema, VersionedTable._write
-
-    def stop_before_marker(table, rows, kind):
-        write(table, rows, kind)
-        if kind == "changes" and table.path.endswith("default_snapshot"):
-            newest = max(os.listdir(table.path))
-            os.remove(os.path.join(table.path, newest, "_SUCCESS"))
+    split_into_arrivals(os.path.join(data_dir, "limit_revisions.parquet"), arrivals, parts=2)
+    t = load_tables(spark, data_dir, ("limit_revisions", "legacy_limits", "users"))
+    cols, expected = lim.TIMELINE_COLUMNS, CreditBuild(t).timeline
+    apply = TimelineMaintainer.apply
+
+    def stop_before_the_merge_counts(maintainer, batch, batch_id):
+        if batch_id == 1:
+            maintainer.merged = os.path.join(scratch_dir, "elsewhere")
+        apply(maintainer, batch, batch_id)
+        if batch_id == 1:
             raise RuntimeError("stopped")
 
+    def start():
+        return maintain_limit_timeline(
+            stream_of(spark, arrivals, t["limit_revisions"].schema), t["legacy_limits"], t["users"],
+            os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck"))
+
     with monkeypatch.context() as m:
-        m.setattr(VersionedTable, "_write", stop_before_marker)
-        query, maintainer = maintain_default_snapshot(build, stream_of(spark, arrivals, schema), state, ck)
+        m.setattr(TimelineMaintainer, "apply", stop_before_the_merge_counts)
+        query, _ = start()
         with pytest.raises(StreamingQueryException):
             query.awaitTermination()
-    static = maintainer.snapshot.read(spark).count()
-    query, maintainer = maintain_default_snapshot(build, stream_of(spark, arrivals, schema), state, ck)
+    query, maintainer = start()
     query.awaitTermination()
-    cols = dflt.SNAPSHOT_COLUMNS
-    assert 0 < static <= maintainer.snapshot.read(spark).count()
-    assert rows_of(maintainer.snapshot.read(spark), cols) == rows_of(build.snapshot, cols)
+    assert rows_of(maintainer.timeline(spark), cols) == rows_of(expected, cols)
+    assert spark.read.parquet(maintainer.rows).count() > expected.count()  # replaced rows stay, and do not count
