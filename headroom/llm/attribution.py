@@ -47,10 +47,25 @@ def given(texts: w.Texts, sections: pa.Array) -> tuple[pa.Array, np.ndarray, np.
     before = np.searchsorted(characters, texts.rows)
     first, end = (np.minimum(characters[np.minimum(before[of] + flat.field(k).to_numpy(zero_copy_only=False), before[of + 1])],
                              texts.rows[of + 1]) for k in ("first", "end"))
-    order = np.lexsort([first, of])
+    order = np.lexsort([end, first, of])  # empty sections before others at the same place
     return flat.field("name").take(pa.array(order)), first[order], end[order], counts
 
 
+def best_sections(starts: np.ndarray, ends: np.ndarray, first: np.ndarray, end: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the section it goes to and how many of its bytes lie there; none where no section has any."""
+    section = np.searchsorted(first, starts, "right") - 1  # the last one that starts at or before the token
+    taken, most, open_tokens = section.copy(), np.zeros(len(starts), np.int64), np.arange(len(starts))
+    while len(open_tokens):
+        t, s = open_tokens, section[open_tokens]
+        shared = np.where(s < 0, 0, np.minimum(ends[t], end[s]) - np.maximum(starts[t], first[s]))
+        better = shared > (most[t] if rule == "most" else np.where(most[t] > 0, np.inf, 0))
+        taken[t[better]], most[t[better]] = s[better], shared[better]
+        section[t] += 1
+        t = t[section[t] < len(first)]
+        open_tokens = t[first[section[t]] < ends[t]]
+    return taken, most
+
+
 def attribute_tokens(docs: DataFrame, tokenizer: str, sections: str | None = None, rule: str = "most",
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Count the tokens of each section of every whole document.
@@ -77,14 +92,9 @@ def attribute_tokens(docs: DataFrame, tokenizer: str, sections: str | None = Non
             ends = np.cumsum(sizes[ids])
             starts = ends - sizes[ids]
             names, first, end, counts = given(texts, batch.column("sections")) if sections else lines(texts)
-            # The last section that starts at or before a token's first byte, and the one after it.
-            own = np.searchsorted(first, starts, "right") - 1
-            after = np.minimum(own + 1, len(first) - 1)
-            mine = np.where(own < 0, 0, np.minimum(ends, end[own]) - np.maximum(starts, first[own]))
-            other = np.where(after > own, np.minimum(ends, end[after]) - np.maximum(starts, first[after]), 0)
-            taken = np.where((other > np.maximum(mine, 0)) & (rule == "most") | (mine <= 0) & (other > 0), after, own)
-            inside = np.maximum(mine, other) > 0
-            crossing = inside & (np.where(taken == own, mine, other) < ends - starts)
+            taken, most = best_sections(starts, ends, first, end, rule)
+            inside = most > 0
+            crossing = inside & (most < ends - starts)
             row = np.repeat(np.arange(len(counts)), counts)
             left = np.bincount(np.searchsorted(texts.rows, starts[~inside], "right") - 1, minlength=len(counts))
             rest = np.flatnonzero(left)

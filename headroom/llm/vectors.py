@@ -5,7 +5,8 @@ On the unit sphere a cosine of at least ``least`` means a distance of at most
 has a small cover tree: nested sets of centres whose radii halve from level to
 level. Two nodes can hold a link only if their centres are no further apart than
 both covering radii and ``reach`` together; all other pairs are left out at the
-highest level that shows it. What remains is compared vector by vector.
+highest level that shows it, with everything below them. Only the vectors of node
+pairs that are left at the lowest level are compared.
 """
 
 from __future__ import annotations
@@ -50,27 +51,44 @@ def cover_levels(rows: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def linked(a: np.ndarray, b: np.ndarray, trees: tuple[np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and ``b`` with a cosine of at least ``least``, by descending both trees together."""
+def linked(a: np.ndarray, b: np.ndarray, trees: tuple[np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rows of ``a`` and ``b`` with a cosine of at least ``least``, by descending both trees together.
+
+    Returns their places and how many pairs of vectors were compared.
+    """
     reach = math.sqrt(2 - 2 * least) + SLACK
-    left, right = np.arange(len(a)), np.arange(len(b))
+    left, right = np.arange(len(a)), np.arange(len(b))  # rows whose nodes still have a partner
+    above_left, above_right = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)  # their nodes one level up
+    meet = np.ones((1, 1), bool)  # which nodes of both sides may hold links
     for level in range(len(LEVELS)):
         sides = []
-        for rows, tree, chosen in ((a, trees[0], left), (b, trees[1], right)):
-            centres, of = np.unique(tree[chosen, level], return_inverse=True)
-            radius = np.zeros(len(centres))
-            gap = rows[chosen] - rows[centres][of]
+        for rows, tree, chosen, above in ((a, trees[0], left, above_left), (b, trees[1], right, above_right)):
+            # A node is told by its centre and the node above: rows near a border may share one without the other.
+            nodes, of = np.unique(above * len(rows) + tree[chosen, level], return_inverse=True)
+            parent, centre = np.divmod(nodes, len(rows))
+            radius = np.zeros(len(nodes))
+            gap = rows[chosen] - rows[centre][of]
             np.maximum.at(radius, of, np.sqrt(np.einsum("ij,ij->i", gap, gap)))
-            sides.append((rows[centres], of, radius))
-        (ca, oa, ra), (cb, ob, rb) = sides
+            sides.append((rows[centre], of, radius, parent))
+        (ca, oa, ra, up_a), (cb, ob, rb, up_b) = sides
         # Single precision is enough to leave out whole nodes, with slack for its rounding.
         apart = (ra[:, None] + (rb + reach)).astype(np.float32)
-        meet = ca.astype(np.float32) @ cb.astype(np.float32).T >= 1 - apart * apart / 2 - np.float32(1e-4)
-        left, right = left[meet.any(axis=1)[oa]], right[meet.any(axis=0)[ob]]
-        if not len(left) or not len(right):
-            break
-    i, j = np.nonzero(a[left] @ b[right].T >= least)
-    return left[i], right[j]
+        near = ca.astype(np.float32) @ cb.astype(np.float32).T >= 1 - apart * apart / 2 - np.float32(1e-4)
+        meet = near & meet[np.ix_(up_a, up_b)]
+        some_left, some_right = meet.any(axis=1)[oa], meet.any(axis=0)[ob]
+        left, above_left = left[some_left], oa[some_left]
+        right, above_right = right[some_right], ob[some_right]
+
+    found, compared = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    order = np.argsort(above_left, kind="stable")
+    for mine in np.split(left[order], np.flatnonzero(np.diff(above_left[order])) + 1) if len(left) else []:
+        node = above_left[np.searchsorted(left, mine[0])]
+        others = right[meet[node, above_right]]
+        i, j = np.nonzero(a[mine] @ b[others].T >= least)
+        found.append((mine[i], others[j]))
+        compared += len(mine) * len(others)
+    i, j = (np.concatenate(x) for x in zip(*found))
+    return i, j, compared
 
 
 def spanning_links(i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,11 +199,12 @@ def _compare(spark, scratch: Scratch, distinct: DataFrame, centres: np.ndarray,
         rows, ids, n = unit(pair.column("embedding")), pair.column("node").to_numpy(), pair.column("n").to_numpy()
         tree = pair.column("tree").combine_chunks().flatten().to_numpy().reshape(len(pair), -1)
         if same:
-            i, j = linked(rows, rows, (tree, tree), least)
-            i, j = i[i != j], j[i != j]
+            i, j, _ = linked(rows, rows, (tree, tree), least)
+            i, j = i[i < j], j[i < j]
+            i, j = np.append(i, j), np.append(j, i)
             counts = np.bincount(i, n[j], minlength=len(ids))
         elif 0 < cut < len(pair):
-            i, j = linked(rows[:cut], rows[cut:], (tree[:cut], tree[cut:]), least)
+            i, j, _ = linked(rows[:cut], rows[cut:], (tree[:cut], tree[cut:]), least)
             j = j + cut
             counts = np.bincount(i, n[j], minlength=len(ids)) + np.bincount(j, n[i], minlength=len(ids))
         else:

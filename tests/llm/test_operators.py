@@ -238,6 +238,27 @@ def test_vectors_link_as_comparing_all_pairs_does(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i, _ in odd)
 
 
+def test_cover_trees_of_several_blocks_compare_only_near_nodes(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(60, 32))
+    v = centres.repeat(20, axis=0) + rng.normal(size=(1200, 32)) * rng.choice([0.1, 0.35], size=(1200, 1))
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    group = np.arange(len(v))
+    for _ in range(50):
+        group = np.where(near, group, len(v)).min(axis=1)
+    monkeypatch.setattr(vectors, "BLOCK", 200)
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.similar_vectors(frame).collect()}
+    assert found == {i: (near[i].sum() - 1, group[i]) for i in range(len(v))}
+
+    tight = centres.repeat(20, axis=0) + rng.normal(size=(1200, 32)) * 0.02
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (tight[::2], tight[1::2]))
+    trees = tuple(np.stack(vectors.cover_levels(x), axis=1) for x in (a, b))
+    i, j, compared = vectors.linked(a, b, trees, 0.9)
+    assert len(i) == (a @ b.T >= 0.9).sum() and compared == 60 * 10 * 10
+
+
 def test_classifiers_tell_held_out_documents_apart(spark, data_root):
     from headroom.llm import queries
 
@@ -259,3 +280,11 @@ def test_tokens_across_a_border_go_to_the_larger_part(spark):
     n = len(Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode("worthless").ids)
     got = attribution.attribute_tokens(frame, tokenizer_path("byte_bpe_50k.json"), sections="parts").collect()
     assert sum(r["n_tokens"] for r in got) == n and {r["section"] for r in got} == {"a", "b"}
+
+
+@pytest.mark.parametrize("rule, winner", [("most", "c"), ("first", "a")])
+def test_tokens_over_many_short_sections_go_to_the_largest_or_first(spark, rule, winner):
+    parts = [("c", 2, 11), ("a", 0, 1), ("b", 1, 2), ("empty", 0, 0)]
+    frame = spark.createDataFrame([(1, "information", parts)], f"doc_id long, text string, parts {attribution.SECTIONS}")
+    got = attribution.attribute_tokens(frame, tokenizer_path("byte_bpe_50k.json"), sections="parts", rule=rule).collect()
+    assert {r["section"]: (r["n_tokens"], r["n_crossing"]) for r in got if r["n_tokens"]} == {winner: (1, 1)}
