@@ -146,7 +146,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from, label: str = "
     ids = ids.join(marks, F.col("_own") == F.col("_id"), "left").select("_own", "y")
     sides = []
     for known in (F.col("y").isin(0, 1), F.col("y").isNull()):
-        few = docs.join(F.broadcast(ids.where(known).orderBy(F.xxhash64("_own")).limit(max_sample)), F.col(doc_id) == F.col("_own"))
+        few = docs.select(*{doc_id, text, source, lang}).join(F.broadcast(ids.where(known).orderBy(F.xxhash64("_own")).limit(max_sample)),
+                                                                   F.col(doc_id) == F.col("_own"))
         table = describe(few, doc_id, text, source, lang, "y").toArrow()
         sides.append(([_matrix(table.column(k)) for k in ("content", "known")], table.column("y").to_numpy()))
     (views, y), (pool, _) = sides

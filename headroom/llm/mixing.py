@@ -135,12 +135,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
 
 def words_taken(placed: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Each document with the words the mix takes of it, repeats counted."""
-    taken = stretches.groupBy("source_no", "stream").agg(F.sum("words").alias("taken"))
+    """Each document with the words the mix takes of it, repeats counted, and the slot where it first appears.
+
+    Documents in the order of ``first_slot`` are mixed: every stretch of them holds the sources near their shares.
+    """
+    taken = stretches.groupBy("source_no", "stream").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     some = placed.where("size > 0").join(taken, ["source_no", "stream"], "left")
-    none = placed.where("size = 0").withColumn("taken", F.lit(None).cast("long"))
+    none = placed.where("size = 0").withColumns({c: F.lit(None).cast("long") for c in ("taken", "first_slot")})
     return some.unionByName(none).select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
 
 
 def copies_taken(placed: DataFrame, stretches: DataFrame) -> DataFrame:

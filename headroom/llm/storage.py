@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a temporary one where that is unset."""
+    """The folder named by ``spark.checkpoint.dir``; without one, a temporary folder if everything runs on this machine."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="headroom-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

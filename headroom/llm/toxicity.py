@@ -53,8 +53,8 @@ def typical_grams(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> set[by
     return chosen
 
 
-def content(words: Counter, size: int) -> bytes:
-    """The most frequent words, the commonest last, where matches cost least."""
+def content(words: Counter, size: float = float("inf")) -> bytes:
+    """The most frequent words, all unless ``size`` bytes are too few, the commonest last, where matches cost least."""
     taken, total = [], 0
     for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
         total += len(word) + 1
@@ -129,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     sides = []
     for y in (1, 0):
         sample = marks.where(F.col("y") == y).orderBy(F.xxhash64("_id")).limit(max_per_class)
-        found = docs.join(F.broadcast(sample), F.col(doc_id) == F.col("_id")).where(F.col(text).isNotNull())
+        found = docs.select(doc_id, text).join(F.broadcast(sample), F.col(doc_id) == F.col("_id")).where(F.col(text).isNotNull())
         sides.append([distinct_words(r[0]) for r in found.select(text).toLocalIterator()])
     if not all(sides):  # nothing to tell apart
         model = Model()
@@ -139,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     strong = typical_grams(toxic, ordinary)
     common = Counter(x for doc in ordinary for x in doc if not grams(x) & strong)
     telling = Counter(x for doc in toxic for x in doc if grams(x) & strong)
-    model = Model(content(common, 4096), content(telling, 4096))
+    model = Model(content(common, 4096), content(telling))
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     importance = np.where(y == 1, sizes[1] / len(toxic), sizes[0] / len(ordinary))
     model.weights = logistic(model.features(toxic + ordinary), y, importance / importance.mean())

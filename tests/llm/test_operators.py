@@ -178,6 +178,34 @@ def test_mix_meets_the_targets_and_repeats_nothing_too_often(docs):
     assert mixing.source_targets([("b", 100), ("a", 10), (None, 100)], (5, 2, 1), 1.5, 2.0) == pytest.approx([590 / 3, 20, 295 / 3], rel=0.02)
 
 
+def test_documents_in_slot_order_are_mixed_from_the_start(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 16), "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.words_taken(*mixing.mix_sources(docs, weights=(3, 2, 1), share=0.5, block_words=16)).toPandas()
+    order = taken.dropna(subset="first_slot").sort_values("first_slot").doc_id % 3
+    for n in range(60, len(order), 60):
+        assert np.abs(np.bincount(order[:n], minlength=3) / n - np.array([3, 2, 1]) / 6).max() < 0.05
+
+
+def test_pipeline_keeps_columns_whose_names_it_uses_itself(spark, scratch_dir):
+    rng = random.Random(10)
+    texts = [sentence(rng, 150) for _ in range(40)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t), i, f"c{i}", -i, 0.5 * i) for i, t in enumerate([*texts, texts[0] + " ando", "too short", None]) if t]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, row_key long, copy string, copies int, y double"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = Scratch(spark).store(stage(spark, docs, scratch_dir))
+        found = docs.collect()
+        assert docs.columns == [c.split()[0] for c in columns.split(", ")], name
+        assert all((r["row_key"], r["copy"], r["copies"], r["y"]) == (i, f"c{i}", -i, 0.5 * i) for r in found for i in [r["doc_id"]]), name
+    assert {r["doc_id"] for r in found} == set(range(40))
+    pieces = corpus_pipeline.run(spark, scratch_dir)
+    assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == set(range(40))
+
+
 def test_language_model_is_a_distribution(spark):
     rng = random.Random(4)
     rows = [("en", "".join(rng.choices("ab я", [4, 3, 3, 2], k=4000))) for _ in range(3)]
