@@ -21,14 +21,25 @@ from headroom.llm.substrings import keep_rest, remove_repeats
 from headroom.llm.tokens import tokenizer_path
 
 
-def _row_key() -> F.Column:
-    return F.xxhash64("doc_id", "text")
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, longer where the documents have a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with the key by which the operators name rows, and its column."""
+    key = _free(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the surface rules and their language's perplexity band."""
     kept = quality_rules(docs, known_good(spark, sf_dir)).where("kept").select("row_key").distinct()
-    return docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").select(docs.columns)
+    keyed, key = _keyed(docs)
+    return keyed.join(kept.toDF(key), key, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     alone = F.when(F.col("group_key").isNull(), F.col("row_key")).alias("alone")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = near_duplicates(docs).groupBy("group_key", alone).agg(first).select("first.row_key")
-    return (docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi")
-            .dropDuplicates(["row_key"]).select(docs.columns))
+    keyed, key = _keyed(docs)
+    return keyed.join(kept.toDF(key), key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +59,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources by target weights takes it."""
-    copies = copies_taken(*mix_sources(docs))
-    return (docs.withColumn("row_key", _row_key()).join(copies, "row_key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    (keyed, key), copies, copy = _keyed(docs), _free(docs, "copies"), _free(docs, "copy")
+    return (keyed.join(copies_taken(*mix_sources(docs)).toDF(key, copies), key)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
