@@ -1,8 +1,10 @@
 """Hand-worked cases of the live portfolio: scoring set, default rates, restatements and limits in the daily snapshots."""
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import d, tables, ts
 from headroom.functions.columns import exposure_from_factor
@@ -98,6 +100,21 @@ def test_history_windows_end_at_the_reference_day_and_respect_short_months(spark
     assert tuple(rows[B])[2:] == (None, None, None, 0)
 
 
+def test_tasks_get_a_bounded_share_of_snapshots_and_customers(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ut, "SNAPSHOTS_PER_TASK", 4)
+    users = [f"customer-{i:03d}" for i in range(200)]
+    b = CreditBuild(tables(
+        spark, users=[{"id": u, "user_created": ts("2019-01-01")} for u in users],
+        limit_revisions=[rev(i, u, "2020-01-01", 10_000) for i, u in enumerate(users)],
+        daily_balances=[daily(u, "2021-03-01", 50) for u in users]))
+    out = ut.daily_utilization(b.snapshots_with_limit(ut.customer_ids(b.t["users"])))
+    out.explain()
+    assert not re.search(r"BroadcastHashJoin \[user_id#\d+, _year#\d+\], \[user_id", capsys.readouterr().out)
+    rows = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r["user_id"], r["utilization"]) for r in rows) == [(u, 0.5) for u in users]
+
+
 def test_limits_are_reconciled_per_source_system(spark):
     legacy = {"audit_id": 1, "user_created": ts("2015-01-01 00:00:00"), "rev_timestamp": ts("2019-01-01 00:00:00"), "enabled": 1, "max_amount_cents": 500}
     b = build(spark, [rev(1, A, "2020-01-10 09:00:00", 50000), rev(2, A, "2021-01-10 09:00:00", 50000, status="DISABLED")],
