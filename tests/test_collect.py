@@ -115,3 +115,13 @@ def test_repeated_keys_returns_all_but_the_first(spark):
 
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 5)], "k string, v int")
     assert sorted(tuple(r) for r in repeated_keys(df, "k", [F.col("v")]).collect()) == [("a", 2), ("a", 2)]
+
+
+def test_large_tables_stay_dealt_out_in_small_shares(spark):
+    from headroom.operators.relational import deal_out
+
+    rows = spark.range(4000).withColumn("key", F.col("id") % 1000)
+    per_key = deal_out(rows, 4000, ["key"], 1000).groupBy("key").agg(F.count("*").alias("n"))
+    shares = per_key.groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n"))
+    assert sum(r.n for r in shares.collect()) == 4000
+    assert max(r.n for r in shares.collect()) <= 1000
