@@ -4,7 +4,9 @@ Texts become sets of word shingles. Sets that agree in a band of MinHash values
 share a bucket. Before full sets are compared, an odd sketch estimates how
 similar two members are: MinHash samples fold into a parity bitmap, and the
 number of ones in the XOR of two bitmaps grows with the samples that differ,
-most sharply for high similarities. Every link is confirmed on the full sets.
+most sharply for high similarities. A second bitmap holds the parity of the set
+itself: two of them differ in no more bits than the sets differ in shingles, which
+rules out pairs with certainty. Every link is confirmed on the full sets.
 
 Buckets may hold a large part of all documents. Each member is first compared
 with one hub of its buckets, the member that shares buckets with most others;
@@ -74,7 +76,17 @@ def odd_sketches(values: np.ndarray) -> np.ndarray:
     """Parity bitmap of each column of MinHash values, packed into bytes."""
     n = values.shape[1]
     bits = w.mix(values + np.arange(1, len(values) + 1, dtype=np.uint64)[:, None]) % np.uint64(SKETCH_BITS)
-    places = bits.astype(np.int64) + np.arange(n) * SKETCH_BITS
+    return _parities(bits.astype(np.int64) + np.arange(n) * SKETCH_BITS, n)
+
+
+def set_parities(hashes: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Parity bitmap of each text's distinct shingles, packed into bytes."""
+    n = len(rows) - 1
+    bits = w.mix(hashes[first]) % np.uint64(SKETCH_BITS)
+    return _parities(bits.astype(np.int64) + np.repeat(np.arange(n), w.row_sums(first, rows)) * SKETCH_BITS, n)
+
+
+def _parities(places: np.ndarray, n: int) -> np.ndarray:
     parity = np.bincount(places.ravel(), minlength=n * SKETCH_BITS) & 1
     return np.packbits(parity.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1)
 
@@ -114,7 +126,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per row with a ``set_key``: the distinct shingles, the odd sketch and the packed band keys of its text."""
+    """Per row with a ``set_key``: the text's distinct shingles and their parities, its odd sketch and packed band keys."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches, "text"):
@@ -124,9 +136,10 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
                 "set_key": batch.column("set_key"),
                 "shingles": w.lists(hashes[first].view(np.int64), w.row_sums(first, rows)),
                 **{k: pa.array([x.tobytes() for x in v], pa.binary()) for k, v in
-                   (("sketch", odd_sketches(values)), ("buckets", band_keys(values)))}})
+                   (("sketch", odd_sketches(values)), ("parity", set_parities(hashes, rows, first)),
+                    ("buckets", band_keys(values)))}})
 
-    return docs.mapInArrow(expand, "set_key binary, shingles array<long>, sketch binary, buckets binary")
+    return docs.mapInArrow(expand, "set_key binary, shingles array<long>, sketch binary, parity binary, buckets binary")
 
 
 def _ones(a: str, b: str) -> Column:
@@ -149,12 +162,15 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
 
-def pairs_between(members: DataFrame, n_members: int) -> DataFrame:
+def pairs_between(members: DataFrame, n_members: int, percent: int) -> DataFrame:
     """Pairs of one bucket, of different components, whose sketches suggest that they may be linked.
 
-    ``members`` has band, set_key, component, sketch, all its buckets and the size n
-    of this one. Large buckets are compared block by block, small ones many to a
-    task. Of the buckets that two members share, only the first gives the pair.
+    ``members`` has band, set_key, n_shingles, component, sketch, parity, all its buckets
+    and the size n of this one. Sets of a and b shingles that share ``percent`` percent of
+    their union differ in at most (a + b) * (100 - percent) / (100 + percent) shingles, so
+    pairs whose parities differ in more bits are left out without losing a link.
+    Large buckets are compared block by block, small ones many to a task. Of the
+    buckets that two members share, only the first gives the pair.
     """
     limit = most_ones(LEAST_ESTIMATE)
     groups = max(1, n_members // 20_000)
@@ -165,7 +181,8 @@ def pairs_between(members: DataFrame, n_members: int) -> DataFrame:
               .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
               .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(groups)))
                           .otherwise(F.xxhash64("band", "low", "high")))
-              .select("task", "band", "low", "high", "mine", "set_key", "component", "sketch", "buckets"))
+              .select("task", "band", "low", "high", "mine", "set_key", "n_shingles", "component", "sketch", "parity",
+                      "buckets"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
@@ -173,12 +190,16 @@ def pairs_between(members: DataFrame, n_members: int) -> DataFrame:
             if len(bucket) < 2 or bucket["component"].nunique() < 2:
                 continue
             sketch = np.frombuffer(b"".join(bucket["sketch"]), np.uint64).reshape(len(bucket), -1)
+            parity = np.frombuffer(b"".join(bucket["parity"]), np.uint64).reshape(len(bucket), -1)
             buckets = np.frombuffer(b"".join(bucket["buckets"]), np.int64).reshape(len(bucket), -1)
+            size = bucket["n_shingles"].to_numpy(np.int64)
             component = pd.factorize(bucket["component"])[0]
             keys, block = bucket["set_key"].to_numpy(), bucket["mine"].to_numpy()
             for i in np.flatnonzero(block == low):
                 later = np.flatnonzero((component != component[i]) & ((block == high) & (low != high) | (np.arange(len(keys)) > i) & (low == high)))
                 near = later[np.bitwise_count(sketch[later] ^ sketch[i]).sum(axis=1, dtype=np.int32) <= limit]
+                differ = np.bitwise_count(parity[near] ^ parity[i]).sum(axis=1, dtype=np.int64)
+                near = near[differ * (100 + percent) <= (size[near] + size[i]) * (100 - percent)]
                 near = near[buckets[i][(buckets[near] == buckets[i]).argmax(axis=1)] == band]
                 a += [keys[i]] * len(near)
                 b += list(keys[near])
@@ -221,7 +242,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     needed = rows.join(needed, "row_key").dropDuplicates(["set_key"]).select("set_key", "text")
     sets = scratch.store(full_sets(needed, size))
     sketches = sets.select("set_key", "sketch")
-    buckets = sets.select("set_key", "sketch", "buckets")
+    buckets = sets.select("set_key", F.size("shingles").alias("n_shingles"), "sketch", "parity", "buckets")
 
     hubs = members.join(weight, "set_key").groupBy("band").agg(F.max(F.struct("weight", "set_key")).alias("hub"))
     pairs = (members.join(hubs, "band").select(F.col("set_key").alias("a"), F.col("hub.set_key").alias("b"))
@@ -236,7 +257,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             .withColumn("component", F.coalesce("component", "set_key")))
     mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
     open_members = scratch.store(members.join(mixed, "band", "left_semi").join(buckets, "set_key"))
-    more = scratch.store(confirm(pairs_between(open_members, open_members.count()), sets, percent))
+    more = scratch.store(confirm(pairs_between(open_members, open_members.count(), percent), sets, percent))
 
     component = scratch.store(connected_components(links.union(more))).withColumnRenamed("node", "set_key")
     grouped = described.join(component, "set_key", "left").withColumn(

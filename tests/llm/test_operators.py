@@ -93,6 +93,21 @@ def test_one_document_of_each_near_duplicate_group_stays_whatever_the_ids(spark)
     assert len(kept) == 3 and {(1, other), (1, third)} < kept
 
 
+def test_texts_just_below_the_threshold_are_not_candidates(spark):
+    """Copies that each change five words of one text: 71% alike, too close to 75% for a sketch of samples."""
+    rng = random.Random(5)
+    words, rows = sentence(rng, 154).split(), []
+    for i in range(20):
+        copy = [f"x{i}y{k}" if k % 30 == 15 else word for k, word in enumerate(words)]
+        rows.append((bytes([i]), " ".join(copy)))
+    rows.append((bytes([20]), rows[0][1] + " ando"))
+    sets = neardup.full_sets(spark.createDataFrame(rows, "set_key binary, text string"), 5)
+    members = sets.select("set_key", F.size("shingles").alias("n_shingles"), F.col("set_key").alias("component"), "sketch", "parity",
+                          F.lit(bytes(8)).alias("buckets"), F.lit(0).cast("long").alias("band"), F.lit(len(rows)).alias("n"))
+    pairs = neardup.pairs_between(members, len(rows), 75).collect()
+    assert [(bytes(a), bytes(b)) for a, b in pairs] == [(bytes([0]), bytes([20]))]
+
+
 def test_sketches_miss_no_more_links_than_bands():
     """Exact chances for two sets of similarity 0.75 and ideal hashes."""
     size, limit = neardup.SKETCH_BITS, neardup.most_ones(neardup.LEAST_ESTIMATE)
