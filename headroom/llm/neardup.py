@@ -122,7 +122,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                 "bands": w.lists(keys.ravel(), some * BANDS)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, row_key long, n_shingles long, set_key binary, bands array<long>")
+    return docs.mapInArrow(w.lean(describe), f"doc_id {kind}, row_key long, n_shingles long, set_key binary, bands array<long>")
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -139,7 +139,7 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
                    (("sketch", odd_sketches(values)), ("parity", set_parities(hashes, rows, first)),
                     ("buckets", band_keys(values)))}})
 
-    return docs.mapInArrow(expand, "set_key binary, shingles array<long>, sketch binary, parity binary, buckets binary")
+    return docs.mapInArrow(w.lean(expand), "set_key binary, shingles array<long>, sketch binary, parity binary, buckets binary")
 
 
 def _ones(a: str, b: str) -> Column:
@@ -150,7 +150,7 @@ def _ones(a: str, b: str) -> Column:
         differ = np.frombuffer(b"".join(x), np.uint64) ^ np.frombuffer(b"".join(y), np.uint64)
         return pd.Series(np.bitwise_count(differ).reshape(len(x), -1).sum(axis=1, dtype=np.int32))
 
-    return ones(a, b)
+    return ones.asNondeterministic()(a, b)  # else a filter on the result computes it again, in a second Python worker
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -51,7 +51,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, d
                 "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)], np.int64)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, f"doc_id {kind}, {PIECE_COLUMNS}")
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(w.lean(cut), f"doc_id {kind}, {PIECE_COLUMNS}")
 
 
 @lru_cache(maxsize=64)

@@ -146,7 +146,7 @@ def count_grams(docs: DataFrame, min_words: int = 0, max_repeat_percent: int = 1
         merge()
         yield from flush()
 
-    counts = docs.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+    counts = docs.select("lang", "text").mapInArrow(w.lean(count), "lang string, gram long, n long")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -224,11 +224,11 @@ def score(docs: DataFrame, model: DataFrame, scratch: Scratch) -> DataFrame:
                 "log_perplexity": pa.array(-w.row_sums(logs, bounds) / np.maximum(n, 1), mask=n == 0)}))
         return pa.Table.from_batches(out)
 
-    asked = docs.groupBy("part").applyInArrow(ask, "part long, lang string, gram long")
+    asked = docs.groupBy("part").applyInArrow(lambda rows: w.released(ask(rows)), "part long, lang string, gram long")
     answers = asked.join(model, ["lang", "gram"]).select("part", "lang", "gram", "log_p")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        measure, f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
+        lambda rows, answers: w.released(measure(rows, answers)), f"doc_id {kind}, row_key long, lang string, {STATS}, log_perplexity double")
 
 
 def quality_rules(docs: DataFrame, good: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",

@@ -25,7 +25,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         # Texts reach Python in batches of this size at most; several copies of a batch are alive at once.
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
         self.root = f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
         self._paths: dict[int, str] = {}
 

@@ -95,7 +95,7 @@ def _find_anchors(rows: DataFrame, size: int) -> DataFrame:
                 **{k: batch.column(k) for k in (*KEY, "row_key")},
                 "anchors": w.lists(found.grams[marked].view(np.int64), w.row_sums(marked, texts.first))})
 
-    return rows.select(*KEY, "row_key", "text").mapInArrow(find, "k1 long, k2 long, row_key long, anchors array<long>")
+    return rows.select(*KEY, "row_key", "text").mapInArrow(w.lean(find), "k1 long, k2 long, row_key long, anchors array<long>")
 
 
 def _list_suffixes(rows: DataFrame, size: int) -> DataFrame:
@@ -127,7 +127,7 @@ def _list_suffixes(rows: DataFrame, size: int) -> DataFrame:
                 "prefixes": w.lists(prefix, counts), "nodes": w.lists(node, counts)})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(list_them, f"doc_id {kind}, k1 long, k2 long, n_words long, n_removed long, kept_sha256 string, "
+    return rows.mapInArrow(w.lean(list_them), f"doc_id {kind}, k1 long, k2 long, n_words long, n_removed long, kept_sha256 string, "
                                       "text string, starts array<int>, prefixes array<long>, nodes array<long>")
 
 
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     kind = docs.schema[doc_id].dataType.simpleString()
     columns = f"doc_id {kind}, k1 long, k2 long, n_words long, n_removed long, kept_sha256 string, spans array<struct<first:int,end:int>>"
-    return opened.mapInArrow(cut, columns).unionByName(settled, allowMissingColumns=True)
+    return opened.mapInArrow(w.lean(cut), columns).unionByName(settled, allowMissingColumns=True)
 
 
 def _spans(gone: np.ndarray, first: np.ndarray) -> pa.Array:

@@ -8,7 +8,8 @@ step is a vector operation over the bytes of many documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +146,33 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             start = stop
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the system; allocators keep much of it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def released(result: pa.Table) -> pa.Table:
+    """``result``, after memory that its making has left free is released."""
+    release_memory()
+    return result
+
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def lean(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``function``, releasing its memory at the end: Spark keeps Python workers for later tasks, idle ones too."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
 def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     """A list column whose rows take ``counts`` values in turn."""
     offsets = np.zeros(len(counts) + 1, np.int32)

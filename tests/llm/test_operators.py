@@ -18,6 +18,7 @@ from headroom.llm import attribution, cotraining, mixing, neardup, packing, perp
 from headroom.llm.queries import held_out, perplexity_rules
 from headroom.llm.storage import Scratch
 from headroom.llm.tokens import tokenizer_path
+from headroom.llm.words import lean
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_key string, anchors int, node int, length int"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -122,6 +123,31 @@ def test_sketches_miss_no_more_links_than_bands():
     assert missed <= (1 - 0.75**neardup.BAND_ROWS) ** neardup.BANDS
 
 
+def test_sketches_are_compared_once_for_filter_and_result(spark):
+    pair = spark.createDataFrame([(bytes(8), bytes([3] * 8))], "a binary, b binary")
+    near = pair.withColumn("ones", neardup._ones("a", "b")).where("ones <= 16").groupBy("a").agg(F.min("ones").alias("ones"))
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert near.first()["ones"] == 16
+
+
+def test_workers_give_memory_back_after_their_last_batch():
+    kept = []
+
+    def work(batches):
+        for batch in batches:
+            parts = [np.ones(10_000) for _ in range(2_000)]
+            kept.append(np.ones(10_000))  # lies above the others, so the allocator does not shrink its heap by itself
+            yield len(parts)
+
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    before = resident()
+    assert list(lean(work)(iter([None]))) == [2_000]
+    assert resident() - before < 50_000_000
+
+
 def test_repeated_passages_match_counting_every_window(docs, rows):
     words = {i: WORD.findall(text or "") for i, text, *_ in rows}
     seen = collections.Counter(tuple(x[k: k + 35]) for x in words.values() for k in range(len(x) - 34))
